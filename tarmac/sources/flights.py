@@ -111,7 +111,7 @@ def stored_type_groups(spark, paths, schema: T.StructType):
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
-        .load(*paths)
+        .load(list(paths))
         .select("path")
     )
     wanted = [f.name for f in schema.fields]

@@ -33,17 +33,23 @@ def write_table(
     max_records_per_file: int = None,
     root: str = None,
     rebalance: bool = False,
+    metrics=None,
 ) -> DataFrame:
     """Writes `df` as a new version of table `name` and returns the stored table.
 
     `partition_by` lays files out in key=value folders; `max_records_per_file`
     caps file size; `rebalance` adds a rebalance hint so adaptive execution
-    evens out file sizes before the write.
+    evens out file sizes before the write. `metrics` is an optional
+    (Observation, [Column]) pair computed during the write itself, without a
+    second pass over the rows.
     """
     spark = df.sparkSession
     path = new_version_path(spark, name, root)
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     out = df
+    if metrics is not None:
+        observation, exprs = metrics
+        out = out.observe(observation, *exprs)
     if rebalance:
         out = out.hint("rebalance", *parts) if parts else out.hint("rebalance")
     w = out.write.mode("errorifexists").format("parquet")
@@ -52,13 +58,21 @@ def write_table(
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     w.save(path)
-    publish(spark, name, path, comment=comment, properties=properties, partition_by=parts)
+    publish(spark, name, path, comment=comment, properties=properties, partition_by=parts, schema=df.schema)
     return spark.read.table(name)
 
 
-def publish(spark: SparkSession, name: str, path: str, comment=None, properties=None, partition_by=None):
-    """Points catalog table `name` at a completed folder, with its comment and properties."""
-    ddl = [f"CREATE TABLE {name} USING parquet"]
+def schema_ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def publish(spark: SparkSession, name: str, path: str, comment=None, properties=None, partition_by=None, schema=None):
+    """Points catalog table `name` at a completed folder, with its comment and properties.
+
+    With `schema` the table is declared explicitly (so an empty folder is a
+    valid empty table); otherwise the schema is read from the files.
+    """
+    ddl = [f"CREATE TABLE {name}" + (f" ({schema_ddl(schema)})" if schema is not None else "") + " USING parquet"]
     if partition_by:
         ddl.append("PARTITIONED BY (" + ", ".join(partition_by) + ")")
     ddl.append(f"LOCATION {_quote(path)}")
@@ -95,3 +109,32 @@ def table_comment(spark: SparkSession, name: str):
         if r["col_name"] == "Comment":
             return r["data_type"]
     return None
+
+
+def create_empty(spark: SparkSession, name: str, schema, partition_by=None, comment=None, properties=None, root=None):
+    """Registers an empty table with `schema` at a new location (the starting point of an incremental store)."""
+    path = new_version_path(spark, name, root)
+    spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+    publish(spark, name, path, comment=comment, properties=properties, partition_by=partition_by, schema=schema)
+    return spark.read.table(name)
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replaces, in place, only the partitions of table `name` that `df` holds rows for.
+
+    `df` must not read from the partitions being replaced (stage it first).
+    """
+    spark = df.sparkSession
+    path = table_location(spark, name)
+    cols = [c for c in spark.read.table(name).columns]
+    parts = partition_columns(spark, name)
+    df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
+        path
+    )
+    if parts:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def partition_columns(spark: SparkSession, name: str) -> list:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
