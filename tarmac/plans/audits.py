@@ -8,6 +8,7 @@ from tarmac.functions import measures as M
 from tarmac.operators.dedup import mark_latest
 from tarmac.operators.quality import SILVER_RULES, any_rule_failed, expectation_report
 from tarmac.plans import inputs
+from tarmac.plans import reference_sql as Q
 from tarmac.plans.silver import with_flight_date
 from tarmac.sources.flights import delivery_folder
 
@@ -172,3 +173,85 @@ def expectation_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def expectation_by_file_job(spark: SparkSession, root: str) -> DataFrame:
     return expectations_by_file(inputs.silver(spark, root))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+DUPLICATE_KEY_REPORT_SQL = (
+    f"{Q.BRONZE_WITH}, d AS (SELECT *, {Q.FLIGHT_DATE_SQL} AS flight_date FROM bronze) "
+    "SELECT flight_date, Reporting_Airline AS airline_code, Flight_Number_Reporting_Airline AS flight_number, "
+    "Origin AS origin_code, Dest AS dest_code, count(*) AS copies, count(DISTINCT source_file) AS files, "
+    "max(ingestion_time) AS newest_ingestion FROM d GROUP BY flight_date, Reporting_Airline, "
+    "Flight_Number_Reporting_Airline, Origin, Dest HAVING count(*) >= 2"
+)
+
+LOAD_AUDIT_SQL = (
+    f"{Q.BRONZE_WITH}, dated AS (SELECT *, {Q.FLIGHT_DATE_SQL} AS flight_date FROM bronze), "
+    "m AS (SELECT *, row_number() OVER (PARTITION BY flight_date, Reporting_Airline, Flight_Number_Reporting_Airline, "
+    f"Origin, Dest ORDER BY {Q.LATEST_ORDER}) AS v FROM dated) "
+    "SELECT source_file, max(ingestion_time) AS ingestion_time, count(*) AS bronze_rows, "
+    "count(*) FILTER (WHERE v = 1) AS kept_rows, count(*) - count(*) FILTER (WHERE v = 1) AS superseded_rows "
+    "FROM m GROUP BY source_file"
+)
+
+LATE_DELIVERY_REPORT_SQL = (
+    f"{Q.BRONZE_WITH}, d AS (SELECT source_file, "
+    "CAST(NULLIF(regexp_extract(source_file, 'year=([0-9]{4})', 1), '') AS INTEGER) AS delivery_year, "
+    "CAST(NULLIF(regexp_extract(source_file, 'month=([0-9]{1,2})', 1), '') AS INTEGER) AS delivery_month, "
+    f"strftime({Q.FLIGHT_DATE_SQL}, '%Y-%m') AS year_month FROM bronze) "
+    "SELECT source_file, delivery_year, delivery_month, year_month, count(*) AS late_rows FROM d "
+    "WHERE year_month IS NOT NULL AND year_month < printf('%04d-%02d', delivery_year, delivery_month) "
+    "GROUP BY source_file, delivery_year, delivery_month, year_month"
+)
+
+# Unicode white space in RE2 syntax: the ASCII controls, NEL and every separator (Zs, Zl, Zp).
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+CODE_PADDING_REPORT_SQL = (
+    f"{Q.BRONZE_WITH}, r AS (SELECT 'origin' AS role, Origin AS code FROM bronze UNION ALL "
+    "SELECT 'dest' AS role, Dest AS code FROM bronze), "
+    "c AS (SELECT role, code, count(*) AS rows FROM r WHERE code IS NOT NULL GROUP BY role, code), "
+    f"padded AS (SELECT * FROM c WHERE regexp_matches(code, '^{_WS}|{_WS}$')), "
+    f"plain AS (SELECT role, code FROM c WHERE NOT regexp_matches(code, '^{_WS}|{_WS}$')) "
+    "SELECT p.role, p.code, trim(p.code, ' ') AS trimmed_code, q.code IS NOT NULL AS matches_plain, p.rows "
+    "FROM padded p LEFT JOIN plain q ON p.role = q.role AND trim(p.code, ' ') = q.code"
+)
+
+UNKNOWN_AIRPORTS_SQL = (
+    f"{Q.SILVER_WITH}, r AS (SELECT 'origin' AS role, origin_code AS code FROM silver WHERE dq_unknown_origin_airport "
+    "UNION ALL SELECT 'dest' AS role, dest_code AS code FROM silver WHERE dq_unknown_dest_airport) "
+    "SELECT role, code, count(*) AS flights FROM r GROUP BY role, code"
+)
+
+DUPLICATE_AIRPORT_CODES_SQL = (
+    f"WITH {Q.AIRPORTS_CTE} SELECT iata, count(*) AS listings FROM airports GROUP BY iata HAVING count(*) >= 2"
+)
+
+_FAILED_ANY = " OR ".join(f"coalesce(NOT ({pred}), false)" for _, pred in SILVER_RULES)
+
+QUALITY_MONTHLY_SUMMARY_SQL = (
+    f"{Q.SILVER_WITH} SELECT year_month, count(*) AS flights, {Q.count_where('dq_delay_cause_mismatch')} AS cause_mismatch, "
+    f"{Q.count_where('dq_cancel_code_mismatch')} AS cancel_code_mismatch, "
+    f"{Q.count_where('dq_unknown_origin_airport')} AS unknown_origin, "
+    f"{Q.count_where('dq_unknown_dest_airport')} AS unknown_dest, {Q.count_where(_FAILED_ANY)} AS failed_any_rule "
+    "FROM silver GROUP BY year_month"
+)
+
+
+def _rule_rows_sql(by: str = "") -> str:
+    parts = []
+    for name, pred in SILVER_RULES:
+        sel = f"{by}, " if by else ""
+        grp = f" GROUP BY {by}" if by else ""
+        rows = "count(*) AS rows, " if by else ""
+        parts.append(
+            f"SELECT {sel}'{name}' AS rule, {rows}count(*) FILTER (WHERE ({pred}) IS TRUE) AS passed, "
+            f"count(*) FILTER (WHERE ({pred}) IS FALSE) AS failed, count(*) FILTER (WHERE ({pred}) IS NULL) AS unknown "
+            f"FROM silver{grp}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+EXPECTATION_REPORT_SQL = f"{Q.SILVER_WITH} {_rule_rows_sql()}"
+
+EXPECTATION_BY_FILE_SQL = f"{Q.SILVER_WITH} {_rule_rows_sql('source_file')}"

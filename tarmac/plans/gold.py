@@ -13,6 +13,7 @@ from tarmac.functions import measures as M
 from tarmac.functions.causes import cause_sums, with_cause_shares
 from tarmac.functions.rows import with_route
 from tarmac.plans import inputs
+from tarmac.plans import reference_sql as Q
 
 AIRLINE_KEYS = S.MONTH_KEYS + ["airline_code"]
 
@@ -344,3 +345,97 @@ def monthly_delay_trend_job(spark: SparkSession, root: str) -> DataFrame:
 def airport_map_job(spark: SparkSession, root: str) -> DataFrame:
     airport_map(airport_monthly_performance(inputs.silver(spark, root))).createOrReplaceTempView("airport_map")
     return spark.table("airport_map")
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+_F, _L, _C = Q.FLOWN, Q.LATE, Q.CANCELLED
+_BUCKET_COUNTS = ", ".join(f"{Q.count_where(Q.bucket_in(b))} AS {b.lower()}_flights" for b in S.BUCKETS[1:])
+
+AIRLINE_MONTHLY_KPIS_SQL = (
+    f"{Q.SILVER_WITH}, g AS (SELECT year_month, flight_year, flight_month, airline_code, count(*) AS total_flights, "
+    f"sum(flights) AS total_flight_ops, {Q.count_where(_C)} AS cancelled_flights, {Q.count_where(_L)} AS delayed_flights, "
+    f"avg(CASE WHEN {_F} THEN arr_delay END) AS avg_arr_delay_min, avg(CASE WHEN {_F} THEN dep_delay END) AS avg_dep_delay_min, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.5) AS p50_arr_delay, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.95) AS p95_arr_delay, "
+    + ", ".join(f"sum({c}) AS total_{n}_delay_min" for _, _, c, n in S.CAUSES)
+    + f", {_BUCKET_COUNTS} FROM silver GROUP BY year_month, flight_year, flight_month, airline_code), "
+    f"r AS (SELECT *, {Q.pct_sql('early_flights + on_time_flights', 'total_flights')} AS on_time_pct, "
+    f"{Q.pct_sql('cancelled_flights', 'total_flights')} AS cancellation_rate_pct, "
+    f"{Q.pct_sql('delayed_flights', 'total_flights')} AS delay_rate_pct FROM g) "
+    "SELECT *, CAST(rank() OVER (PARTITION BY year_month ORDER BY on_time_pct DESC) AS INTEGER) AS monthly_rank FROM r"
+)
+
+ROUTE_ANNUAL_PERFORMANCE_SQL = (
+    f"{Q.SILVER_WITH}, r AS (SELECT *, {Q.ROUTE_SQL} FROM silver), "
+    "k AS (SELECT *, concat_ws('→', route_origin, route_dest) AS route_key FROM r) "
+    f"SELECT flight_year, route_key, route_origin, route_dest, count(*) AS total_flights, "
+    f"{Q.count_where(_C)} AS cancelled_flights, avg(CASE WHEN {_F} THEN arr_delay END) AS avg_arr_delay_min, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.95) AS p95_arr_delay, avg(distance) AS avg_distance_miles, "
+    f"{Q.pct_sql(Q.count_where(_L), 'count(*)')} AS delay_rate_pct, "
+    f"{Q.pct_sql(Q.count_where(_C), 'count(*)')} AS cancellation_rate_pct "
+    "FROM k GROUP BY flight_year, route_key, route_origin, route_dest"
+)
+
+AIRPORT_MONTHLY_PERFORMANCE_SQL = (
+    f"{Q.SILVER_WITH} SELECT year_month, flight_year, flight_month, origin_code, origin_city, origin_state, origin_lat, "
+    f"origin_lon, count(*) AS total_departures, {Q.count_where(_C)} AS cancelled_departures, "
+    f"avg(CASE WHEN {_F} THEN dep_delay END) AS avg_dep_delay_min, avg(CASE WHEN {_F} THEN arr_delay END) AS avg_arr_delay_min, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.95) AS p95_arr_delay, "
+    f"{Q.pct_sql(Q.count_where(_C), 'count(*)')} AS cancellation_rate_pct, "
+    f"{Q.pct_sql(Q.count_where(_L), 'count(*)')} AS delay_rate_pct, "
+    "count(DISTINCT airline_code) AS airlines_operating, count(DISTINCT dest_code) AS unique_destinations "
+    "FROM silver GROUP BY year_month, flight_year, flight_month, origin_code, origin_city, origin_state, origin_lat, origin_lon"
+)
+
+DELAY_CAUSE_ANALYSIS_SQL = f"{Q.SILVER_WITH}, " + Q.cause_breakdown_sql(AIRLINE_KEYS)
+
+AIRLINE_MONTHLY_RANK_SQL = (
+    f"{Q.LATEST_WITH}, b AS (SELECT Reporting_Airline AS airline_code, strftime(flight_date, '%Y-%m') AS year_month, "
+    f"{Q.BUCKET_SQL} AS delay_bucket FROM latest), "
+    "g AS (SELECT year_month, airline_code, count(*) AS total_flights, "
+    f"{Q.count_where(Q.bucket_in(S.EARLY))} AS early_flights, "
+    f"{Q.count_where(Q.bucket_in(S.ON_TIME))} AS on_time_flights FROM b GROUP BY year_month, airline_code), "
+    f"r AS (SELECT *, {Q.pct_sql('early_flights + on_time_flights', 'total_flights')} AS on_time_pct FROM g) "
+    "SELECT *, CAST(rank() OVER (PARTITION BY year_month ORDER BY on_time_pct DESC) AS INTEGER) AS monthly_rank FROM r"
+)
+
+ON_TIME_15_SQL = (
+    f"{Q.SILVER_WITH}, g AS (SELECT year_month, airline_code, count(*) AS total_flights, "
+    f"{Q.count_where(Q.bucket_in(S.EARLY, S.ON_TIME, S.MINOR_DELAY))} AS on_time_15_flights "
+    "FROM silver GROUP BY year_month, airline_code) "
+    f"SELECT *, {Q.pct_sql('on_time_15_flights', 'total_flights')} AS on_time_15_pct FROM g"
+)
+
+_OT = Q.bucket_in(S.EARLY, S.ON_TIME)
+_OT15 = Q.bucket_in(S.EARLY, S.ON_TIME, S.MINOR_DELAY)
+
+OVERALL_SUMMARY_SQL = (
+    f"{Q.SILVER_WITH}, h AS (SELECT count(*) AS total_flights, {Q.count_where(_OT)} AS n_ot, {Q.count_where(_OT15)} AS n_ot15, "
+    f"{Q.count_where(_C)} AS n_c, avg(CASE WHEN {_F} THEN arr_delay END) AS avg_arr_delay_min FROM silver), "
+    "c AS (WITH " + Q.cause_breakdown_sql([]) + "), "
+    "c2 AS (SELECT primary_cause, CASE primary_cause "
+    + " ".join(f"WHEN '{lab}' THEN {n}_pct" for lab, _, _, n in S.CAUSES)
+    + " END AS primary_cause_pct FROM c) "
+    f"SELECT total_flights, {Q.pct_sql('n_ot', 'total_flights')} AS on_time_pct, {Q.pct_sql('n_ot15', 'total_flights')} AS on_time_15_pct, "
+    f"avg_arr_delay_min, {Q.pct_sql('n_c', 'total_flights')} AS cancellation_rate_pct, "
+    "primary_cause, primary_cause_pct FROM h, c2"
+)
+
+AIRLINE_SCORECARD_SQL = (
+    f"SELECT year_month, airline_code, total_flights, on_time_pct, delay_rate_pct, cancellation_rate_pct, "
+    f"avg_arr_delay_min, p95_arr_delay, monthly_rank FROM ({AIRLINE_MONTHLY_KPIS_SQL})"
+)
+
+MONTHLY_DELAY_TREND_SQL = (
+    f"{Q.SILVER_WITH} SELECT year_month, flight_year, flight_month, count(*) AS total_flights, "
+    f"{Q.count_where(_C)} AS cancelled_flights, {Q.count_where(_L)} AS delayed_flights, "
+    f"avg(CASE WHEN {_F} THEN arr_delay END) AS avg_arr_delay_min, {Q.pct_sql(Q.count_where(_OT), 'count(*)')} AS on_time_pct, "
+    f"{Q.pct_sql(Q.count_where(_C), 'count(*)')} AS cancellation_rate_pct, "
+    f"{Q.pct_sql(Q.count_where(_L), 'count(*)')} AS delay_rate_pct FROM silver GROUP BY year_month, flight_year, flight_month"
+)
+
+AIRPORT_MAP_SQL = (
+    "SELECT year_month, origin_code, origin_city, origin_state, origin_lat, origin_lon, total_departures, "
+    f"avg_dep_delay_min, delay_rate_pct, cancellation_rate_pct FROM ({AIRPORT_MONTHLY_PERFORMANCE_SQL})"
+)

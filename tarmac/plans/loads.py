@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.plans import inputs
+from tarmac.plans import reference_sql as Q
 from tarmac.plans.refresh import BRONZE, BRONZE_COMMENT, read_bronze, read_silver, write_bronze, write_silver
 from tarmac.plans.silver import clean_flights
 from tarmac.sources.files import compact, load_by_year, with_delivery_folder
@@ -61,3 +62,13 @@ def compact_files_job(spark: SparkSession, root: str, max_records_per_file: int
     write_silver(clean_flights(read_bronze(spark), inputs.airports(spark, root)))
     out, _ = compact_table(spark, read_silver(spark), max_records_per_file)
     return out
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+MULTI_PERIOD_INGEST_SQL = (
+    f"{Q.BRONZE_WITH} SELECT *, CAST(NULLIF(regexp_extract(source_file, 'year=([0-9]{{4}})', 1), '') AS INTEGER) AS year, "
+    "CAST(NULLIF(regexp_extract(source_file, 'month=([0-9]{1,2})', 1), '') AS INTEGER) AS month FROM bronze"
+)
+
+COMPACT_FILES_SQL = f"{Q.SILVER_WITH} SELECT * FROM silver"

@@ -14,6 +14,7 @@ from tarmac import schemas as S
 from tarmac.operators.quality import SILVER_RULES
 from tarmac.plans import gold as G
 from tarmac.plans import inputs
+from tarmac.plans import reference_sql as Q
 from tarmac.plans.silver import SILVER_COMMENT, clean_flights
 from tarmac.sources.tables import write_table
 
@@ -175,3 +176,28 @@ def expectation_report_job(spark: SparkSession, root: str) -> DataFrame:
     write_bronze(inputs.bronze(spark, root))
     _, _, observed = write_silver(clean_flights(read_bronze(spark), inputs.airports(spark, root)))
     return expectations_frame(spark, observed)
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+BRONZE_INGEST_SQL = f"{Q.BRONZE_WITH} SELECT * FROM bronze"
+
+TYPED_READ_WITH_CAST_SQL = BRONZE_INGEST_SQL
+
+
+def _groups(keys: str, source: str = "silver", where: str = "") -> str:
+    return f"(SELECT count(*) FROM (SELECT 1 FROM {source} {where} GROUP BY {keys}))"
+
+
+FULL_REFRESH_SQL = (
+    f"{Q.SILVER_WITH}, ends AS (SELECT flight_year, {Q.ROUTE_SQL} FROM silver), "
+    "routed AS (SELECT *, concat_ws('→', route_origin, route_dest) AS route_key FROM ends) "
+    "SELECT 'bronze_flightes' AS table_name, 'bronze' AS quality, (SELECT count(*) FROM bronze) AS row_count "
+    "UNION ALL SELECT 'silver_flights', 'silver', (SELECT count(*) FROM silver) "
+    f"UNION ALL SELECT 'gold_airline_monthly_kpis', 'gold', {_groups('year_month, flight_year, flight_month, airline_code')} "
+    f"UNION ALL SELECT 'gold_route_annual_performance', 'gold', {_groups('flight_year, route_key, route_origin, route_dest', 'routed')} "
+    "UNION ALL SELECT 'gold_airport_monthly_performance', 'gold', "
+    f"{_groups('year_month, flight_year, flight_month, origin_code, origin_city, origin_state, origin_lat, origin_lon')} "
+    "UNION ALL SELECT 'gold_delay_cause_analysis', 'gold', "
+    f"{_groups('year_month, flight_year, flight_month, airline_code', where='WHERE is_cancelled = false AND arr_delay > 0')}"
+)

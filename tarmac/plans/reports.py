@@ -13,6 +13,7 @@ from tarmac.functions import measures as M
 from tarmac.functions.rows import with_route
 from tarmac.plans import gold as G
 from tarmac.plans import inputs
+from tarmac.plans import reference_sql as Q
 
 
 def _rates(total: str, late: str = "_late", cancelled: str = None):
@@ -460,3 +461,158 @@ def approx_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def city_spelling_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return city_spelling_variants(_silver(spark, root))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+_F, _L, _C = Q.FLOWN, Q.LATE, Q.CANCELLED
+_W = Q.SILVER_WITH
+
+
+def _rates_sql(total: str = "count(*)") -> str:
+    return (
+        f"{Q.pct_sql(Q.count_where(_L), total)} AS delay_rate_pct, "
+        f"{Q.pct_sql(Q.count_where(_C), total)} AS cancellation_rate_pct"
+    )
+
+
+def _avg(c: str) -> str:
+    return f"avg(CASE WHEN {_F} THEN {c} END)"
+
+
+DESTINATION_AIRPORT_MONTHLY_SQL = (
+    f"{_W} SELECT year_month, dest_code, dest_city, dest_state, dest_lat, dest_lon, count(*) AS total_arrivals, "
+    f"{Q.count_where(_C)} AS cancelled_arrivals, {_avg('arr_delay')} AS avg_arr_delay_min, {_rates_sql()}, "
+    "count(DISTINCT airline_code) AS airlines_operating, count(DISTINCT origin_code) AS unique_origins "
+    "FROM silver GROUP BY year_month, dest_code, dest_city, dest_state, dest_lat, dest_lon"
+)
+
+DIRECTED_ROUTE_PERFORMANCE_SQL = (
+    f"{_W} SELECT flight_year, origin_code, dest_code, count(*) AS total_flights, {Q.count_where(_C)} AS cancelled_flights, "
+    f"{_avg('dep_delay')} AS avg_dep_delay_min, {_avg('arr_delay')} AS avg_arr_delay_min, {_rates_sql()} "
+    "FROM silver GROUP BY flight_year, origin_code, dest_code"
+)
+
+AIRLINE_ROUTE_ANNUAL_SQL = (
+    f"{_W}, r AS (SELECT *, {Q.ROUTE_SQL} FROM silver), k AS (SELECT *, concat_ws('→', route_origin, route_dest) AS route_key FROM r) "
+    f"SELECT flight_year, airline_code, route_key, route_origin, route_dest, count(*) AS total_flights, "
+    f"{Q.count_where(_C)} AS cancelled_flights, {_avg('arr_delay')} AS avg_arr_delay_min, {_rates_sql()} "
+    "FROM k GROUP BY flight_year, airline_code, route_key, route_origin, route_dest"
+)
+
+ORIGIN_STATE_MONTHLY_SQL = (
+    f"{_W} SELECT year_month, origin_state, count(*) AS total_departures, {Q.count_where(_C)} AS cancelled_departures, "
+    f"{_avg('dep_delay')} AS avg_dep_delay_min, {_rates_sql()}, count(DISTINCT origin_code) AS airports "
+    "FROM silver GROUP BY year_month, origin_state"
+)
+
+WEEKDAY_PERFORMANCE_SQL = (
+    f"{_W} SELECT flight_year, flight_day_of_week, airline_code, count(*) AS total_flights, "
+    f"{Q.pct_sql(Q.count_where(Q.bucket_in(S.EARLY, S.ON_TIME)), 'count(*)')} AS on_time_pct, {_rates_sql()}, "
+    f"{_avg('arr_delay')} AS avg_arr_delay_min FROM silver GROUP BY flight_year, flight_day_of_week, airline_code"
+)
+
+DEPARTURE_HOUR_PERFORMANCE_SQL = (
+    f"{_W}, h AS (SELECT *, CAST(crs_dep_min // 60 AS INTEGER) AS dep_hour FROM silver) "
+    f"SELECT year_month, dep_hour, count(*) AS total_flights, {_avg('dep_delay')} AS avg_dep_delay_min, "
+    f"{_avg('arr_delay')} AS avg_arr_delay_min, {_rates_sql()} FROM h GROUP BY year_month, dep_hour"
+)
+
+DISTANCE_GROUP_PERFORMANCE_SQL = (
+    f"{_W} SELECT flight_year, distance_group, count(*) AS total_flights, avg(distance) AS avg_distance_miles, "
+    f"{_avg('arr_delay')} AS avg_arr_delay_min, {_rates_sql()} FROM silver GROUP BY flight_year, distance_group"
+)
+
+DELAY_BUCKET_DISTRIBUTION_SQL = (
+    f"{_W}, g AS (SELECT year_month, delay_bucket, count(*) AS flights FROM silver GROUP BY year_month, delay_bucket) "
+    f"SELECT year_month, delay_bucket, flights, "
+    f"{Q.pct_sql('flights', 'sum(flights) OVER (PARTITION BY year_month)')} AS share_pct FROM g"
+)
+
+CANCELLATION_CODE_BREAKDOWN_SQL = (
+    f"{_W}, g AS (SELECT year_month, airline_code, cancellation_code, count(*) AS cancelled_flights FROM silver "
+    f"WHERE {_C} GROUP BY year_month, airline_code, cancellation_code) "
+    "SELECT year_month, airline_code, cancellation_code, cancelled_flights, "
+    f"{Q.pct_sql('cancelled_flights', 'sum(cancelled_flights) OVER (PARTITION BY year_month, airline_code)')} AS share_pct FROM g"
+)
+
+AIRPORT_DELAY_CAUSES_SQL = f"{_W}, " + Q.cause_breakdown_sql(["year_month", "origin_code"])
+
+AIRLINE_ON_TIME_TREND_SQL = (
+    f"WITH k AS ({G.AIRLINE_MONTHLY_KPIS_SQL}), c AS (SELECT year_month, airline_code, on_time_pct FROM k "
+    "WHERE year_month IS NOT NULL) "
+    "SELECT c.year_month, c.airline_code, c.on_time_pct, p.on_time_pct AS prev_on_time_pct, "
+    "round(c.on_time_pct - p.on_time_pct, 2) AS change_pct FROM c LEFT JOIN c p "
+    "ON strftime(CAST(c.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') = p.year_month "
+    "AND c.airline_code IS NOT DISTINCT FROM p.airline_code"
+)
+
+DIVERSION_REPORT_SQL = (
+    f"{_W} SELECT year_month, airline_code, count(*) AS total_flights, {Q.count_where('is_diverted = true')} AS diverted_flights, "
+    f"{Q.pct_sql(Q.count_where('is_diverted = true'), 'count(*)')} AS diversion_rate_pct, "
+    + Q.count_where(
+        "is_diverted = true AND delay_bucket = 'SEVERE_DELAY' AND arr_delay IS NULL AND is_cancelled IS DISTINCT FROM true"
+    )
+    + " AS diverted_as_severe FROM silver GROUP BY year_month, airline_code"
+)
+
+BUSIEST_ROUTES_TOP10_SQL = (
+    f"WITH r AS ({G.ROUTE_ANNUAL_PERFORMANCE_SQL}), k AS (SELECT flight_year, route_key, route_origin, route_dest, "
+    "total_flights, delay_rate_pct, CAST(rank() OVER (PARTITION BY flight_year ORDER BY total_flights DESC) AS INTEGER) "
+    "AS route_rank FROM r) SELECT * FROM k WHERE route_rank <= 10"
+)
+
+BUSIEST_AIRPORTS_TOP10_SQL = (
+    f"{_W}, g AS (SELECT year_month, origin_code, count(*) AS total_departures, {_rates_sql()} FROM silver "
+    "GROUP BY year_month, origin_code), k AS (SELECT *, CAST(rank() OVER (PARTITION BY year_month ORDER BY "
+    "total_departures DESC) AS INTEGER) AS airport_rank FROM g) SELECT * FROM k WHERE airport_rank <= 10"
+)
+
+ROUTE_BLOCK_TIME_SQL = (
+    f"{_W} SELECT flight_year, origin_code, dest_code, count(*) AS flights, avg(crs_elapsed_time) AS avg_scheduled_min, "
+    "avg(actual_elapsed_time) AS avg_actual_min, avg(crs_elapsed_time - actual_elapsed_time) AS avg_padding_min, "
+    f"{Q.pct_sql(Q.count_where('actual_elapsed_time > crs_elapsed_time'), 'count(*)')} AS over_schedule_pct "
+    f"FROM silver WHERE {_F} AND crs_elapsed_time IS NOT NULL AND actual_elapsed_time IS NOT NULL "
+    "GROUP BY flight_year, origin_code, dest_code"
+)
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = (
+    f"{_W} SELECT flight_date, tail_number, count(*) AS legs, sum(actual_elapsed_time) AS block_minutes, "
+    f"{Q.count_where('is_arr_del15 = true')} AS late_legs, count(DISTINCT airline_code) AS airlines FROM silver "
+    f"WHERE {_F} AND tail_number IS NOT NULL AND flight_date IS NOT NULL GROUP BY flight_date, tail_number"
+)
+
+LATE_AIRCRAFT_CHAINS_SQL = (
+    f"{_W}, legs AS (SELECT flight_date, tail_number, coalesce(is_arr_del15 = true, false) AS late, "
+    "sum(CASE WHEN coalesce(is_arr_del15 = true, false) THEN 0 ELSE 1 END) OVER (PARTITION BY flight_date, tail_number "
+    "ORDER BY crs_dep_min, flight_number, origin_code ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS breaks "
+    f"FROM silver WHERE {_F} AND tail_number IS NOT NULL AND flight_date IS NOT NULL AND crs_dep_min IS NOT NULL), "
+    "runs AS (SELECT flight_date, tail_number, breaks, count(*) AS n, count(*) FILTER (WHERE late) AS late_n FROM legs "
+    "GROUP BY flight_date, tail_number, breaks) "
+    "SELECT flight_date, tail_number, sum(n)::BIGINT AS legs, sum(late_n)::BIGINT AS late_legs, "
+    "CAST(max(late_n) AS INTEGER) AS longest_late_run FROM runs GROUP BY flight_date, tail_number"
+)
+
+EXACT_DELAY_PERCENTILES_SQL = (
+    f"{_W} SELECT year_month, airline_code, count(CASE WHEN {_F} THEN arr_delay END) AS n, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.5) AS p50_arr_delay, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.95) AS p95_arr_delay FROM silver GROUP BY year_month, airline_code"
+)
+
+APPROX_DELAY_PERCENTILES_SQL = (
+    f"{_W} SELECT year_month, airline_code, count(CASE WHEN {_F} THEN arr_delay END) AS na, "
+    f"count(CASE WHEN {_F} THEN dep_delay END) AS nd, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.5) AS p50_arr_delay, "
+    f"quantile_disc(CASE WHEN {_F} THEN arr_delay END, 0.95) AS p95_arr_delay, "
+    f"quantile_disc(CASE WHEN {_F} THEN dep_delay END, 0.5) AS p50_dep_delay, "
+    f"quantile_disc(CASE WHEN {_F} THEN dep_delay END, 0.95) AS p95_dep_delay FROM silver GROUP BY year_month, airline_code"
+)
+
+CITY_SPELLING_VARIANTS_SQL = (
+    f"{_W}, p AS (SELECT origin_code, origin_city, origin_state, count(*) AS n FROM silver WHERE origin_code IS NOT NULL "
+    "GROUP BY origin_code, origin_city, origin_state), "
+    "c AS (SELECT origin_code, origin_city, sum(n) AS n FROM p WHERE origin_city IS NOT NULL GROUP BY origin_code, origin_city), "
+    "t AS (SELECT origin_code, arg_min(origin_city, (-n, origin_city)) AS top_city FROM c GROUP BY origin_code), "
+    "v AS (SELECT origin_code, count(*) AS variants, sum(n)::BIGINT AS rows FROM p GROUP BY origin_code) "
+    "SELECT v.origin_code, variants, rows, top_city FROM v LEFT JOIN t USING (origin_code) WHERE variants >= 2"
+)

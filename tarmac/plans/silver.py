@@ -8,6 +8,7 @@ from tarmac.functions import rows as R
 from tarmac.operators.airports import enrich_both
 from tarmac.operators.dedup import keep_latest
 from tarmac.plans import inputs
+from tarmac.plans import reference_sql as Q
 
 SILVER_COMMENT = "Silver: cleaned, typed, deduplicated, airport-enriched flight records"
 
@@ -121,3 +122,43 @@ def enrich_airports_job(spark: SparkSession, root: str) -> DataFrame:
     deduped = latest_flights(inputs.bronze(spark, root))
     enriched = enrich_both(silver_projection(deduped), inputs.airports(spark, root))
     return enriched_keys(enriched)
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+SILVER_FLIGHTS_SQL = f"{Q.SILVER_WITH} SELECT * FROM silver"
+
+KEEP_LATEST_SQL = f"{Q.LATEST_WITH} SELECT * FROM latest"
+
+CALENDAR_COLUMNS_SQL = (
+    f"{Q.BRONZE_WITH}, d AS (SELECT FlightDate, {Q.FLIGHT_DATE_SQL} AS flight_date FROM bronze) "
+    f"SELECT FlightDate, flight_date, {Q.CALENDAR_SQL} FROM d"
+)
+
+HHMM_MINUTES_SQL = (
+    f"{Q.BRONZE_WITH} SELECT CRSDepTime, CRSArrTime, {Q.hhmm_sql('CRSDepTime')} AS crs_dep_min, "
+    f"{Q.hhmm_sql('CRSArrTime')} AS crs_arr_min FROM bronze"
+)
+
+STATUS_FLAGS_SQL = f"{Q.BRONZE_WITH} SELECT Cancelled, Diverted, DepDel15, ArrDelay, {Q.FLAGS_SQL} FROM bronze"
+
+DELAY_BUCKET_SQL = f"{Q.BRONZE_WITH} SELECT Cancelled, ArrDelay, {Q.BUCKET_SQL} AS delay_bucket FROM bronze"
+
+CAUSE_MISMATCH_SQL = (
+    f"{Q.BRONZE_WITH} SELECT Cancelled, ArrDelay, CarrierDelay, WeatherDelay, NASDelay, SecurityDelay, "
+    f"LateAircraftDelay, {Q.CAUSE_MISMATCH_SQL} AS dq_delay_cause_mismatch FROM bronze"
+)
+
+CANCEL_CODE_MISMATCH_SQL = (
+    f"{Q.BRONZE_WITH} SELECT Cancelled, CancellationCode, {Q.CANCEL_MISMATCH_SQL} AS dq_cancel_code_mismatch FROM bronze"
+)
+
+AIRPORTS_CLEAN_SQL = f"WITH {Q.AIRPORTS_CTE} SELECT * FROM airports"
+
+ENRICH_AIRPORTS_SQL = (
+    f"{Q.SILVER_WITH} SELECT flight_date, airline_code, flight_number, origin_code, dest_code, "
+    + ", ".join(f"origin_{a}" for _, a in S.AIRPORT_ATTRIBUTES)
+    + ", "
+    + ", ".join(f"dest_{a}" for _, a in S.AIRPORT_ATTRIBUTES)
+    + ", dq_unknown_origin_airport, dq_unknown_dest_airport FROM silver"
+)
