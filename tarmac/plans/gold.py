@@ -263,12 +263,12 @@ def reporting_views(spark: SparkSession, kpis: DataFrame, silver: DataFrame, air
     return {name: spark.table(name) for name in views}
 
 
-# Orderings of the stored gold tables.
+# Orderings of the stored gold tables: (column, descending).
 GOLD_ORDER = {
-    "gold_airline_monthly_kpis": ["year_month", "monthly_rank"],
-    "gold_route_annual_performance": ["flight_year", F.col("total_flights").desc()],
-    "gold_airport_monthly_performance": ["year_month", F.col("total_departures").desc()],
-    "gold_delay_cause_analysis": ["year_month", "airline_code"],
+    "gold_airline_monthly_kpis": [("year_month", False), ("monthly_rank", False)],
+    "gold_route_annual_performance": [("flight_year", False), ("total_flights", True)],
+    "gold_airport_monthly_performance": [("year_month", False), ("total_departures", True)],
+    "gold_delay_cause_analysis": [("year_month", False), ("airline_code", False)],
 }
 
 GOLD_BUILDERS = {
@@ -280,7 +280,8 @@ GOLD_BUILDERS = {
 
 
 def gold_table(silver: DataFrame, name: str) -> DataFrame:
-    return GOLD_BUILDERS[name](silver).orderBy(*GOLD_ORDER[name])
+    order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in GOLD_ORDER[name]]
+    return GOLD_BUILDERS[name](silver).orderBy(*order)
 
 
 def write_gold(silver: DataFrame, name: str) -> DataFrame:

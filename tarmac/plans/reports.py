@@ -283,17 +283,21 @@ def aircraft_daily_utilization(silver: DataFrame) -> DataFrame:
 def late_aircraft_chains(silver: DataFrame) -> DataFrame:
     """Longest run of consecutive late arrivals per aircraft-day (gaps and islands with windows).
 
-    Legs are ordered by scheduled departure, flight number and origin. Each leg
+    Legs are ordered by scheduled departure, flight number and origin (then
+    destination, airline and lateness, so equal legs always come in one order
+    and the result never depends on partitioning). Each leg
     carries the count of non-late legs before it; consecutive late legs share
     that count, so a run is a group of (day, tail, count) and its length a count.
     """
     legs = flown_tail_days(silver).filter(F.col("crs_dep_min").isNotNull())
     day = ["flight_date", "tail_number"]
-    order = Window.partitionBy(*day).orderBy("crs_dep_min", "flight_number", "origin_code").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     is_late = F.coalesce(F.col("is_arr_del15") == F.lit(True), F.lit(False))
-    marked = legs.select(*day, "crs_dep_min", "flight_number", "origin_code", is_late.alias("_late")).withColumn(
+    order = Window.partitionBy(*day).orderBy(
+        "crs_dep_min", "flight_number", "origin_code", "dest_code", "airline_code", "_late"
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = legs.select(
+        *day, "crs_dep_min", "flight_number", "origin_code", "dest_code", "airline_code", is_late.alias("_late")
+    ).withColumn(
         "_breaks", F.sum(F.when(F.col("_late"), 0).otherwise(1)).over(order)
     )
     runs = marked.groupBy(*day, "_breaks").agg(
@@ -585,7 +589,9 @@ AIRCRAFT_DAILY_UTILIZATION_SQL = (
 LATE_AIRCRAFT_CHAINS_SQL = (
     f"{_W}, legs AS (SELECT flight_date, tail_number, coalesce(is_arr_del15 = true, false) AS late, "
     "sum(CASE WHEN coalesce(is_arr_del15 = true, false) THEN 0 ELSE 1 END) OVER (PARTITION BY flight_date, tail_number "
-    "ORDER BY crs_dep_min, flight_number, origin_code ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS breaks "
+    "ORDER BY crs_dep_min NULLS FIRST, flight_number NULLS FIRST, origin_code NULLS FIRST, dest_code NULLS FIRST, "
+    "airline_code NULLS FIRST, coalesce(is_arr_del15 = true, false) "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS breaks "
     f"FROM silver WHERE {_F} AND tail_number IS NOT NULL AND flight_date IS NOT NULL AND crs_dep_min IS NOT NULL), "
     "runs AS (SELECT flight_date, tail_number, breaks, count(*) AS n, count(*) FILTER (WHERE late) AS late_n FROM legs "
     "GROUP BY flight_date, tail_number, breaks) "

@@ -55,7 +55,8 @@ def compare(spark_df, folder: str, sql: str, ignore=()):
         problems.append(f"row count {len(got)} vs {len(want)}")
     gs, ws = sorted(got, key=_key), sorted(want, key=_key)
     if gs != ws:
-        missing = [r for r in ws if r not in set(gs)][:3] if len(ws) < 200000 else []
-        extra = [r for r in gs if r not in set(ws)][:3] if len(gs) < 200000 else []
+        got_set, want_set = set(gs), set(ws)
+        missing = [r for r in ws if r not in got_set][:3]
+        extra = [r for r in gs if r not in want_set][:3]
         problems.append(f"rows differ; only in reference: {missing}; only in result: {extra}")
     return problems
