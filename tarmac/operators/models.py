@@ -51,11 +51,21 @@ def split_by_date(features: DataFrame, holdout_months: int = 3):
     return features.filter(F.col("flight_date") < cutoff), features.filter(F.col("flight_date") >= cutoff)
 
 
-def fit_and_score(silver: DataFrame, holdout_months: int = 3):
-    """Fits the late-arrival model on past flights and scores the later ones; returns (scores, auc)."""
+def fit_and_score(silver: DataFrame, holdout_months: int = 3, model_path: str = None):
+    """Fits the late-arrival model on past flights and scores the later ones; returns (scores, auc).
+
+    The fitted pipeline is saved (under the shared checkpoint folder unless
+    `model_path` is given) and the saved model scores the later flights, so
+    the same model can score future schedules in another job.
+    """
+    from pyspark.ml import PipelineModel
+
+    from tarmac.session import scratch_dir
+
     train, future = split_by_date(risk_features(silver), holdout_months)
-    model = risk_pipeline().fit(train)
-    scored = model.transform(future)
+    path = model_path or scratch_dir(silver.sparkSession, "risk-model")
+    risk_pipeline().fit(train).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(future)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     out = scored.select(
         "flight_date",
