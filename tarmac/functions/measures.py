@@ -8,7 +8,6 @@ buckets only. Rates divide by all rows of the group, cancelled included.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac import schemas as S
 
 # Rank error of the approximate percentile sketch: a returned value ranks
 # within n / PERCENTILE_ACCURACY of the exact nearest rank.
@@ -69,17 +68,3 @@ def pct(numer, denom) -> Column:
     q = F.call_function("div", F.abs(n) * 20000 + F.abs(d), F.abs(d) * 2)
     sign = F.when((n < 0) != (d < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
     return F.when(d != 0, sign * q / 100.0)
-
-
-def rate_columns(total_col: str, **counts: str) -> dict:
-    """{name: pct(count, total)} for each named count column."""
-    return {name: pct(count, total_col) for name, count in counts.items()}
-
-
-def standard_measures(total_name: str = "total_flights", cancelled_name: str = "cancelled_flights") -> list:
-    """Totals, cancellations, late count and mean delays used by the route and airport tables."""
-    return [
-        total().alias(total_name),
-        count_where(cancelled()).alias(cancelled_name),
-        count_where(late()).alias("_late"),
-    ]

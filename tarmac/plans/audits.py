@@ -59,12 +59,12 @@ def late_delivery_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _roles(df: DataFrame, origin: str, dest: str, extra=()) -> DataFrame:
-    """Stacks the origin and destination codes of each row as (role, code)."""
+def _roles(origin: str, dest: str):
+    """Stacks the origin and destination codes of each row as (role, code) structs."""
     return F.explode(
         F.array(
-            F.struct(F.lit("origin").alias("role"), F.col(origin).alias("code"), *extra[:1]),
-            F.struct(F.lit("dest").alias("role"), F.col(dest).alias("code"), *extra[1:]),
+            F.struct(F.lit("origin").alias("role"), F.col(origin).alias("code")),
+            F.struct(F.lit("dest").alias("role"), F.col(dest).alias("code")),
         )
     )
 
@@ -76,7 +76,7 @@ def code_padding_report(bronze: DataFrame) -> DataFrame:
     and the padded and plain codes are compared among those counts.
     """
     codes = (
-        bronze.select(_roles(bronze, "Origin", "Dest").alias("r"))
+        bronze.select(_roles("Origin", "Dest").alias("r"))
         .select("r.role", "r.code")
         .filter(F.col("code").isNotNull())
         .groupBy("role", "code")

@@ -1,7 +1,6 @@
 """Loading and rewriting files: multi-period bronze loads with restart, and silver compaction."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.plans import inputs

@@ -1,7 +1,6 @@
 """Twelve hand-built flights through silver and the four gold tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import airports_frame, bronze_frame, golden_airports, golden_flights
 from tarmac.operators.airports import clean_airports
