@@ -376,6 +376,55 @@ def city_spelling_variants(silver: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_storm_days(silver: DataFrame, min_cancelled: int = 5, factor: float = 3.0) -> DataFrame:
+    """Days on which a departure state cancelled far more than its usual share that month.
+
+    A state-day qualifies with at least `min_cancelled` cancellations and a
+    cancellation rate at least `factor` times the state's rate over the whole
+    flight month. The month rate comes from a window over the day rows, which
+    are already aggregated, so the flights are scanned once.
+    """
+    days = silver.filter(F.col("flight_date").isNotNull()).groupBy("flight_date", "year_month", "origin_state").agg(
+        M.total().alias("flights"),
+        M.count_where(M.cancelled()).alias("cancelled_flights"),
+        F.sum("weather_delay").alias("weather_delay_min"),
+    )
+    month = Window.partitionBy("origin_state", "year_month")
+    days = days.withColumns(
+        {"_month_flights": F.sum("flights").over(month), "_month_cancelled": F.sum("cancelled_flights").over(month)}
+    )
+    rate = F.col("cancelled_flights") * F.col("_month_flights")
+    storm = (F.col("cancelled_flights") >= min_cancelled) & (rate >= F.lit(factor) * F.col("_month_cancelled") * F.col("flights"))
+    return days.filter(storm).select(
+        "flight_date",
+        "origin_state",
+        "flights",
+        "cancelled_flights",
+        M.pct("cancelled_flights", "flights").alias("cancellation_rate_pct"),
+        M.pct("_month_cancelled", "_month_flights").alias("month_cancellation_rate_pct"),
+        "weather_delay_min",
+    )
+
+
+def airline_route_market_share(silver: DataFrame) -> DataFrame:
+    """Each carrier's share of an undirected route's flights per year, beside its and the route's on-time share."""
+    keys = ["flight_year", "route_key", "route_origin", "route_dest"]
+    on_time = F.col("delay_bucket").isin(S.EARLY, S.ON_TIME)
+    agg = with_route(silver).groupBy(*keys, "airline_code").agg(
+        M.total().alias("flights"), M.count_where(on_time).alias("_on_time")
+    )
+    route = Window.partitionBy(*keys)
+    agg = agg.withColumns({"_route_flights": F.sum("flights").over(route), "_route_on_time": F.sum("_on_time").over(route)})
+    return agg.select(
+        *keys,
+        "airline_code",
+        "flights",
+        M.pct("flights", "_route_flights").alias("share_pct"),
+        M.pct("_on_time", "flights").alias("on_time_pct"),
+        M.pct("_route_on_time", "_route_flights").alias("route_on_time_pct"),
+    )
+
+
 # Entry points over a folder of input tables.
 
 
@@ -467,6 +516,14 @@ def city_spelling_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return city_spelling_variants(_silver(spark, root))
 
 
+def cancellation_storm_days_job(spark: SparkSession, root: str) -> DataFrame:
+    return cancellation_storm_days(_silver(spark, root))
+
+
+def airline_route_market_share_job(spark: SparkSession, root: str) -> DataFrame:
+    return airline_route_market_share(_silver(spark, root))
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 
 _F, _L, _C = Q.FLOWN, Q.LATE, Q.CANCELLED
@@ -622,3 +679,24 @@ CITY_SPELLING_VARIANTS_SQL = (
     "v AS (SELECT origin_code, count(*) AS variants, sum(n)::BIGINT AS rows FROM p GROUP BY origin_code) "
     "SELECT v.origin_code, variants, rows, top_city FROM v LEFT JOIN t USING (origin_code) WHERE variants >= 2"
 )
+
+CANCELLATION_STORM_DAYS_SQL = (
+    f"{_W}, d AS (SELECT flight_date, year_month, origin_state, count(*) AS flights, {Q.count_where(_C)} AS cancelled_flights, "
+    "sum(weather_delay) AS weather_delay_min FROM silver WHERE flight_date IS NOT NULL "
+    "GROUP BY flight_date, year_month, origin_state), "
+    "m AS (SELECT *, sum(flights) OVER (PARTITION BY origin_state, year_month) AS mf, "
+    "sum(cancelled_flights) OVER (PARTITION BY origin_state, year_month) AS mc FROM d) "
+    f"SELECT flight_date, origin_state, flights, cancelled_flights, {Q.pct_sql('cancelled_flights', 'flights')} AS cancellation_rate_pct, "
+    f"{Q.pct_sql('mc', 'mf')} AS month_cancellation_rate_pct, weather_delay_min FROM m "
+    "WHERE cancelled_flights >= 5 AND cancelled_flights * mf >= 3.0 * mc * flights"
+)
+
+AIRLINE_ROUTE_MARKET_SHARE_SQL = (
+    f"{_W}, r AS (SELECT *, {Q.ROUTE_SQL} FROM silver), k AS (SELECT *, concat_ws('→', route_origin, route_dest) AS route_key FROM r), "
+    "g AS (SELECT flight_year, route_key, route_origin, route_dest, airline_code, count(*) AS flights, "
+    f"{Q.count_where(Q.bucket_in(S.EARLY, S.ON_TIME))} AS ot FROM k GROUP BY flight_year, route_key, route_origin, route_dest, airline_code), "
+    "w AS (SELECT *, sum(flights) OVER (PARTITION BY flight_year, route_key, route_origin, route_dest) AS rf, "
+    "sum(ot) OVER (PARTITION BY flight_year, route_key, route_origin, route_dest) AS rot FROM g) "
+    f"SELECT flight_year, route_key, route_origin, route_dest, airline_code, flights, {Q.pct_sql('flights', 'rf')} AS share_pct, "
+    f"{Q.pct_sql('ot', 'flights')} AS on_time_pct, {Q.pct_sql('rot', 'rf')} AS route_on_time_pct FROM w"
+)
