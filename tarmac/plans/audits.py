@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.functions import measures as M
-from tarmac.operators.dedup import mark_latest
+from tarmac.operators.dedup import keep_latest
 from tarmac.operators.quality import SILVER_RULES, any_rule_failed, expectation_report
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
@@ -31,16 +31,21 @@ def duplicate_key_report(bronze: DataFrame) -> DataFrame:
 def load_audit(bronze: DataFrame) -> DataFrame:
     """Per delivered file: rows loaded, rows the deduplication keeps, rows it supersedes.
 
-    One pass: the same ordering keep_latest uses marks each row's version, and
-    the per-file counts are an aggregate over the marked rows.
+    Two aggregations: rows per file over bronze, and kept rows per file over
+    keep_latest's output (whose per-partition top-1 already cut repeated keys
+    down before its shuffle), joined on the file.
     """
-    marked = mark_latest(with_flight_date(bronze))
-    agg = marked.groupBy(S.SOURCE_FILE).agg(
-        F.max(S.INGESTION_TIME).alias(S.INGESTION_TIME),
-        M.total().alias("bronze_rows"),
-        M.count_where(F.col("_version") == 1).alias("kept_rows"),
+    loaded = bronze.groupBy(S.SOURCE_FILE).agg(
+        F.max(S.INGESTION_TIME).alias(S.INGESTION_TIME), M.total().alias("bronze_rows")
+    )
+    kept = keep_latest(with_flight_date(bronze)).groupBy(S.SOURCE_FILE).agg(M.total().alias("kept_rows"))
+    return loaded.join(kept, S.SOURCE_FILE, "left").select(
+        S.SOURCE_FILE,
+        S.INGESTION_TIME,
+        "bronze_rows",
+        F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
+        (F.col("bronze_rows") - F.coalesce("kept_rows", F.lit(0))).alias("superseded_rows"),
     )
-    return agg.withColumn("superseded_rows", F.col("bronze_rows") - F.col("kept_rows"))
 
 
 def late_delivery_report(bronze: DataFrame) -> DataFrame:
