@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas as S
 from tarmac.functions import measures as M
 from tarmac.functions.rows import with_route
+from tarmac.operators.runs import longest_runs
 from tarmac.plans import gold as G
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
@@ -281,33 +282,32 @@ def aircraft_daily_utilization(silver: DataFrame) -> DataFrame:
 
 
 def late_aircraft_chains(silver: DataFrame) -> DataFrame:
-    """Longest run of consecutive late arrivals per aircraft-day (gaps and islands with windows).
+    """Longest run of consecutive late arrivals per aircraft-day.
 
     Legs are ordered by scheduled departure, flight number and origin (then
     destination, airline and lateness, so equal legs always come in one order
-    and the result never depends on partitioning). Each leg
-    carries the count of non-late legs before it; consecutive late legs share
-    that count, so a run is a group of (day, tail, count) and its length a count.
+    and the result never depends on partitioning). The runs are counted by
+    tarmac.operators.runs, which splits an oversized aircraft-day across tasks
+    instead of sorting it in one.
     """
     legs = flown_tail_days(silver).filter(F.col("crs_dep_min").isNotNull())
-    day = ["flight_date", "tail_number"]
     is_late = F.coalesce(F.col("is_arr_del15") == F.lit(True), F.lit(False))
-    order = Window.partitionBy(*day).orderBy(
-        "crs_dep_min", "flight_number", "origin_code", "dest_code", "airline_code", "_late"
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = legs.select(
-        *day, "crs_dep_min", "flight_number", "origin_code", "dest_code", "airline_code", is_late.alias("_late")
-    ).withColumn(
-        "_breaks", F.sum(F.when(F.col("_late"), 0).otherwise(1)).over(order)
-    )
-    runs = marked.groupBy(*day, "_breaks").agg(
-        M.total().alias("_n"), M.count_where(F.col("_late")).alias("_late_n")
-    )
-    # A run group starts with its breaking leg (not late) unless it opens the day.
-    return runs.groupBy(*day).agg(
-        F.sum("_n").alias("legs"),
-        F.sum("_late_n").alias("late_legs"),
-        F.max("_late_n").cast("int").alias("longest_late_run"),
+    legs = legs.select(
+        "flight_date", "tail_number", "crs_dep_min", "flight_number", "origin_code", "dest_code", "airline_code",
+        is_late.alias("_late"),
+    )
+    runs = longest_runs(
+        legs,
+        ["flight_date", "tail_number"],
+        ["crs_dep_min", "flight_number", "origin_code", "dest_code", "airline_code", "_late"],
+        "_late",
+    )
+    return runs.select(
+        "flight_date",
+        "tail_number",
+        F.col("rows").alias("legs"),
+        F.col("flagged").alias("late_legs"),
+        F.col("longest_run").alias("longest_late_run"),
     )
 
 
