@@ -22,6 +22,11 @@ def latest_flights(bronze: DataFrame) -> DataFrame:
     return keep_latest(with_flight_date(bronze), keys=S.RAW_KEY)
 
 
+def rename(df: DataFrame, mapping: dict) -> DataFrame:
+    """Renames the columns of `mapping` that the frame has; absent ones are skipped."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
 def silver_projection(deduped: DataFrame) -> DataFrame:
     """Renamed inputs, lineage, calendar, minutes, flags, bucket and the two row checks."""
     derived = {
@@ -33,12 +38,9 @@ def silver_projection(deduped: DataFrame) -> DataFrame:
         "dq_delay_cause_mismatch": R.cause_mismatch(),
         "dq_cancel_code_mismatch": R.cancel_code_mismatch(),
     }
-    return deduped.select(
-        *[F.col(raw).alias(new) for raw, new in S.SILVER_RENAMES.items()],
-        S.SOURCE_FILE,
-        S.INGESTION_TIME,
-        "flight_date",
-        *[v.alias(k) for k, v in derived.items()],
+    derived_cols = [v.alias(k) for k, v in derived.items()]
+    return rename(deduped.select("*", *derived_cols), S.SILVER_RENAMES).select(
+        *S.SILVER_RENAMES.values(), S.SOURCE_FILE, S.INGESTION_TIME, "flight_date", *derived.keys()
     )
 
 

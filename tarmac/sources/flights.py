@@ -40,6 +40,31 @@ def read_delivery_files(spark: SparkSession, path, at=None, cast_types: bool = F
     )
 
 
+def read_delivery_periods(spark: SparkSession, root: str, years=None, at=None, cast_types: bool = False) -> DataFrame:
+    """Bronze rows plus integer year and month from raw delivery files under root/year=YYYY/month=MM/.
+
+    The folders are discovered as partitions, so a `years` filter prunes whole
+    folders before any file is opened; year and month always come from the
+    folder a file was delivered in, never from its flight dates.
+    """
+    schema = T.StructType(S.FLIGHT_SCHEMA.fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    if cast_types:
+        df = _read_cast(spark, [root], S.FLIGHT_SCHEMA)
+        year, month = delivery_folder(F.col("_metadata.file_path"))
+        df = df.withColumns({"year": year, "month": month})
+    if years is not None:
+        df = df.filter(F.col("year").isin([int(y) for y in years]))
+    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.select(
+        *S.FLIGHT_COLUMNS,
+        F.col("_metadata.file_path").cast("string").alias(S.SOURCE_FILE),
+        stamp.alias(S.INGESTION_TIME),
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+    )
+
+
 def read_landed(spark: SparkSession, path, cast_types: bool = False) -> DataFrame:
     """Bronze rows from landed delivery tables whose rows carry delivery_file and delivered_at."""
     return landed_to_bronze(_read(spark, path, LANDED_SCHEMA, cast_types))

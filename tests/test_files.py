@@ -95,3 +95,17 @@ def test_compaction_caps_rows_per_file(spark, data_dir, scratch):
     files = glob.glob(f"{path}/year_month=*/*.parquet")
     assert files and max(pq.ParquetFile(f).metadata.num_rows for f in files) <= 100
     assert any("__HIVE_DEFAULT_PARTITION__" in f for f in files)
+
+
+def test_period_read_prunes_folders_and_keeps_folder_months(spark, scratch):
+    from tarmac.sources.flights import read_delivery_periods
+
+    _write_delivery(f"{scratch}/landing/year=2021/month=01/a.parquet", pa.float64())
+    _write_delivery(f"{scratch}/landing/year=2022/month=03/b.parquet", pa.float64())
+    df = read_delivery_periods(spark, f"{scratch}/landing", years=[2022], at="2024-01-01 00:00:00")
+    rows = df.collect()
+    assert {(r.year, r.month) for r in rows} == {(2022, 3)} and len(rows) == 2
+    assert df.columns == S.BRONZE_COLUMNS + ["year", "month"]
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    assert "PartitionFilters" in plan and "year" in plan.split("PartitionFilters")[1].split("\n")[0]
