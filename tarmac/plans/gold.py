@@ -141,18 +141,21 @@ def delayed_flown(silver: DataFrame) -> DataFrame:
     return silver.filter(M.flown() & (F.col("arr_delay") > 0))
 
 
-def cause_breakdown(silver: DataFrame, keys) -> DataFrame:
-    """Cause minutes, shares and main cause among late flown flights, per group of `keys`."""
+def cause_breakdown(silver: DataFrame, keys, unknown_label: str = None) -> DataFrame:
+    """Cause minutes, shares and main cause among late flown flights, per group of `keys`.
+
+    `unknown_label` replaces LATE_AIRCRAFT as the main cause of groups without cause minutes.
+    """
     agg = delayed_flown(silver).groupBy(*keys).agg(
         M.total().alias("delayed_flights"),
         *cause_sums(),
         F.sum("arr_delay").alias("total_delay_min"),
     )
-    return with_cause_shares(agg).select(*keys, *CAUSE_COLUMNS)
+    return with_cause_shares(agg, unknown_label=unknown_label).select(*keys, *CAUSE_COLUMNS)
 
 
-def delay_cause_analysis(silver: DataFrame) -> DataFrame:
-    return cause_breakdown(silver, AIRLINE_KEYS)
+def delay_cause_analysis(silver: DataFrame, unknown_label: str = None) -> DataFrame:
+    return cause_breakdown(silver, AIRLINE_KEYS, unknown_label)
 
 
 def airline_monthly_rank(flights: DataFrame) -> DataFrame:

@@ -27,14 +27,14 @@ def rename(df: DataFrame, mapping: dict) -> DataFrame:
     return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
 
 
-def silver_projection(deduped: DataFrame) -> DataFrame:
+def silver_projection(deduped: DataFrame, unknown_label: str = S.SEVERE_DELAY) -> DataFrame:
     """Renamed inputs, lineage, calendar, minutes, flags, bucket and the two row checks."""
     derived = {
         **R.calendar_columns("flight_date"),
         "crs_dep_min": R.hhmm_to_minutes("CRSDepTime"),
         "crs_arr_min": R.hhmm_to_minutes("CRSArrTime"),
         **R.status_flags(),
-        "delay_bucket": R.delay_bucket(),
+        "delay_bucket": R.delay_bucket(unknown_label=unknown_label),
         "dq_delay_cause_mismatch": R.cause_mismatch(),
         "dq_cancel_code_mismatch": R.cancel_code_mismatch(),
     }
@@ -44,15 +44,37 @@ def silver_projection(deduped: DataFrame) -> DataFrame:
     )
 
 
-def clean_flights(bronze: DataFrame, airports: DataFrame) -> DataFrame:
+def unique_listings(airports: DataFrame) -> DataFrame:
+    """One listing per code: the smallest by its attributes, so the choice is the same on every run."""
+    attrs = [c for c in airports.columns if c != "iata"]
+    return airports.groupBy("iata").agg(F.min(F.struct(*attrs)).alias("_a")).select("iata", "_a.*")
+
+
+def clean_flights(
+    bronze: DataFrame,
+    airports: DataFrame,
+    trim_codes: bool = False,
+    unique_airports: bool = False,
+    unknown_label: str = S.SEVERE_DELAY,
+) -> DataFrame:
     """Bronze rows and cleaned airports to the 58-column silver table.
 
     One fact shuffle (the deduplication on the natural key); both airport joins
-    are broadcast after a size check. Codes stay as stored; no row is dropped
-    for failing a check.
+    are broadcast after a size check. By default codes stay as stored, a code
+    listed twice repeats its flights, and a flight neither cancelled nor with an
+    arrival delay is SEVERE_DELAY; no row is dropped for failing a check.
+
+    Options: `trim_codes` strips spaces from Origin and Dest before
+    deduplication, so "AAA " and "AAA" are one key and one group;
+    `unique_airports` keeps one listing per code; `unknown_label` labels
+    flights with no arrival delay that were not cancelled.
     """
+    if trim_codes:
+        bronze = bronze.withColumns({"Origin": F.trim("Origin"), "Dest": F.trim("Dest")})
+    if unique_airports:
+        airports = unique_listings(airports)
     deduped = latest_flights(bronze)
-    return enrich_both(silver_projection(deduped), airports).select(*S.SILVER_COLUMNS)
+    return enrich_both(silver_projection(deduped, unknown_label), airports).select(*S.SILVER_COLUMNS)
 
 
 def enriched_keys(silver: DataFrame) -> DataFrame:

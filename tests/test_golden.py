@@ -119,3 +119,22 @@ def test_padded_and_duplicated_airports(spark):
     assert third.dq_unknown_origin_airport and third.dq_unknown_dest_airport
     groups = G.airport_monthly_performance(silver).select("origin_code").distinct().count()
     assert groups == 3
+
+
+def test_options_trim_codes_unique_airports_unknown_labels(spark):
+    from builders import airport, flight
+
+    flights = [
+        flight(FlightDate="2021-01-04", Reporting_Airline="C1", Flight_Number_Reporting_Airline=1, Origin="AAA", Dest="BBB", ArrDelay=5.0),
+        flight(FlightDate="2021-01-04", Reporting_Airline="C1", Flight_Number_Reporting_Airline=1, Origin="AAA ", Dest="BBB", ArrDelay=9.0),
+        flight(FlightDate="2021-01-04", Reporting_Airline="C2", Flight_Number_Reporting_Airline=2, Origin="BBB", Dest="AAA", Diverted=1.0),
+    ]
+    listings = [airport("AAA"), airport("AAA", "11"), airport("BBB")]
+    raw, dim = bronze_frame(spark, flights), clean_airports(airports_frame(spark, listings))
+    plain = clean_flights(raw, dim)
+    assert plain.count() == 2 * 2 + 2  # both C1 keys and the C2 arrival meet the twice-listed AAA
+    fixed = clean_flights(raw, dim, trim_codes=True, unique_airports=True, unknown_label="UNKNOWN")
+    rows = sorted((r.airline_code, r.origin_code, r.delay_bucket, r.origin_lat) for r in fixed.collect())
+    assert rows == [("C1", "AAA", "MINOR_DELAY", 10.0), ("C2", "BBB", "UNKNOWN", 10.0)]
+    causes = {r.airline_code: r.primary_cause for r in G.delay_cause_analysis(fixed, unknown_label="NO_CAUSE_DATA").collect()}
+    assert causes == {"C1": "NO_CAUSE_DATA"}
