@@ -20,6 +20,11 @@ def flown_links(silver: DataFrame) -> DataFrame:
 
 
 def airport_hub_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of every airport in the flown network, links weighted by flights, with its departures.
+
+    The link table is aggregated once and checkpointed, so the iterations read
+    a few thousand rows instead of recomputing silver.
+    """
     checkpoint_dir(silver.sparkSession)
     links = flown_links(silver).checkpoint(eager=True)
     ranks = pagerank(links, damping=damping)
