@@ -52,3 +52,13 @@ def test_stored_silver_scans_push_filters_and_prune_columns(spark, root):
     assert any("GreaterThan(arr_delay,0.0)" in p and "EqualTo(is_cancelled," in p for p in pushed)
     schemas = [line for line in full.split("\n") if line.startswith("ReadSchema")]
     assert schemas and all("origin_airport_name" not in r and "tail_number" not in r for r in schemas)
+
+
+def test_top_ten_reports_limit_ranks_before_the_shuffle(spark, root):
+    from tarmac.plans import reports
+
+    silver = inputs.silver(spark, root)
+    for df in (reports.busiest_airports_top10(silver), reports.busiest_routes_top10(G.route_annual_performance(silver))):
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        text = df._jdf.queryExecution().explainString(mode)
+        assert "WindowGroupLimit" in text
