@@ -109,3 +109,14 @@ def test_period_read_prunes_folders_and_keeps_folder_months(spark, scratch):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     plan = df._jdf.queryExecution().explainString(mode)
     assert "PartitionFilters" in plan and "year" in plan.split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_typed_read_casts_doubles_to_bigint_columns(spark, scratch):
+    _write_delivery(f"{scratch}/landing/year=2021/month=01/a.parquet", pa.float64())
+    made_up = pq.read_table(f"{scratch}/landing/year=2021/month=01/a.parquet")
+    idx = made_up.schema.get_field_index("Flight_Number_Reporting_Airline")
+    made_up = made_up.set_column(idx, "Flight_Number_Reporting_Airline", pa.array([100.0, 200.0], type=pa.float64()))
+    pq.write_table(made_up, f"{scratch}/landing/year=2021/month=01/a.parquet")
+    df = read_delivery_files(spark, f"{scratch}/landing", at="2024-01-01 00:00:00", cast_types=True)
+    assert dict(df.dtypes)["Flight_Number_Reporting_Airline"] == "bigint"
+    assert sorted(r.Flight_Number_Reporting_Airline for r in df.collect()) == [100, 200]
