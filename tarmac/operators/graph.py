@@ -28,7 +28,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_error: float = 1e-7,
-    max_iter: int = 5000,
     per_job: int = ITERATIONS_PER_JOB,
     broadcast_max_rows: int = 200_000,
 ) -> DataFrame:
@@ -65,13 +64,11 @@ def pagerank(
         return flow.unionByName(base).groupBy("node").agg(F.sum("_v").alias("x"))
 
     x = _materialize(nodes.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_iter:
+    while True:
         new = x
         for _ in range(per_job):
             new = step(new)
         new = _materialize(new)
-        done += per_job
         s = (
             new.join(x.select("node", F.col("x").alias("_old")), "node")
             .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("l1"), F.min("x").alias("low"))
@@ -85,39 +82,41 @@ def pagerank(
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000, per_job: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for an undirected graph given as (src, dst); component = smallest node id.
 
-    Min-label propagation: every node takes the smallest label among itself and
-    its neighbours, until a chain of iterations changes no label.
+    Alternates two steps until nothing changes. In the first, every node links
+    its larger neighbours to the smallest node it knows; in the second, it links
+    itself and its smaller neighbours to the smallest of them. Each pass keeps
+    the components and shortens paths by about half, so a chain of n nodes takes
+    about log(n) passes. The smallest neighbour is found by aggregation and
+    joined back, so a hub is never gathered into one task.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _materialize(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = _materialize(_nodes(edges).select("node", F.col("node").alias("component")))
-
-    def step(current: DataFrame) -> DataFrame:
-        offered = (
-            both.join(current.select(F.col("node").alias("src"), "component"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_offer"))
-        )
-        return current.join(offered, "node", "left").select(
-            "node", F.least("component", F.coalesce("_offer", "component")).alias("component")
-        )
 
-    done = 0
-    while done < max_iter:
-        new = labels
-        for _ in range(per_job):
-            new = step(new)
-        new = _materialize(new)
-        done += per_job
-        changed = (
-            new.join(labels.select("node", F.col("component").alias("_old")), "node")
-            .filter(F.col("component") != F.col("_old"))
-            .count()
-        )
-        labels = new
-        if changed == 0:
+    def relink(pairs: DataFrame) -> DataFrame:
+        """Points the neighbours `v` of every `u` at the smallest of them and `u`."""
+        low = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        return pairs.join(low, "u")
+
+    def state(links: DataFrame):
+        h = F.xxhash64("u", "v").cast("decimal(38,0)")
+        return tuple(links.agg(F.count("*"), F.sum(h)).first())
+
+    up = F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    nodes = _materialize(_nodes(edges).dropna())
+    links = _materialize(edges.where("src != dst").select(*up).distinct())
+    before = state(links)
+    while before[0]:
+        both = links.union(links.select("v", "u"))
+        large = relink(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = relink(large.where("u != v").distinct())
+        own = small.select("u", F.col("m").alias("v"))
+        others = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = _materialize(own.union(others).distinct())
+        after = state(links)
+        if after == before:
             break
-    return labels
+        before = after
+    return nodes.join(links.select(F.col("u").alias("node"), F.col("v").alias("component")), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )

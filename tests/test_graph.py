@@ -81,3 +81,12 @@ def test_components_small(spark):
     df = spark.createDataFrame([("B", "A"), ("C", "B"), ("X", "Y"), ("Z", "Z")], "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {"A": "A", "B": "A", "C": "A", "X": "X", "Y": "X", "Z": "Z"}
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    """A chain of 200 nodes in shuffled order, a hub with 300 spokes, and a node linked to itself."""
+    order = [(i * 77) % 200 for i in range(200)]
+    pairs = list(zip(order, order[1:])) + [(1000, 1000 + i) for i in range(1, 301)] + [(5000, 5000)]
+    df = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {**{i: 0 for i in range(200)}, **{1000 + i: 1000 for i in range(301)}, 5000: 5000}
