@@ -40,3 +40,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, column: str, buckets: int, purpose: str) -> DataFrame:
+    """Like `stored`, but as a table bucketed by `column`: grouping by it later needs no shuffle."""
+    path = scratch_dir(df.sparkSession, purpose)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    rows = df.repartition(buckets, column)
+    rows.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    return df.sparkSession.read.table(name)

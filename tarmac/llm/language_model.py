@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import read_table, stored
+from tarmac.llm.common import bucketed, read_table
 
 CONTEXTS = 1_024
 START = CONTEXTS - 1
@@ -30,6 +30,8 @@ ROUNDS, SAMPLES = 2, 2
 STRENGTH = 1.0
 #: Bytes of stored input to a bucket, about.
 BUCKET_BYTES = 16 << 20
+#: Characters of text that are split into tokens at a time.
+CHUNK = 3 << 20
 
 _RNG = np.random.default_rng(7)
 _VALUES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -76,8 +78,14 @@ def deal(docs: DataFrame, buckets: int) -> DataFrame:
     occurrences' contexts and documents. Row -1 of a batch lists its documents.
     """
 
-    def run(frames):
+    def chunks(frames):
         for f in frames:
+            size = f["body"].str.len().fillna(0).cumsum()
+            for _, part in f.groupby(size // CHUNK):
+                yield part.reset_index(drop=True)
+
+    def run(frames):
+        for f in chunks(frames):
             word, context, doc = tokens(list(f["body"]))
             batch = zlib.crc32(word.tobytes()) << 31 ^ zlib.crc32(f["doc_id"].to_numpy().tobytes())
             mine = (word >> np.uint64(20)) % np.uint64(buckets)
@@ -172,6 +180,12 @@ def _state(v: np.ndarray) -> dict:
     }
 
 
+def text_bytes(docs: DataFrame, text: str) -> int:
+    """About how many bytes of text there are: the size of the files behind `docs`, or a count where none are."""
+    files = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return files if files < 1 << 60 else docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+
+
 def score_texts(docs: DataFrame, doc_id="doc_id", text="text", held_out=None, buckets: int | None = None) -> DataFrame:
     """Scores every whole text; documents for which the column `held_out` is true are not learned from.
 
@@ -184,9 +198,8 @@ def score_texts(docs: DataFrame, doc_id="doc_id", text="text", held_out=None, bu
     spark = docs.sparkSession
     held = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc_id"), F.col(text).alias("body"), held.alias("held_out"))
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    buckets = buckets or max(1, -(-size // BUCKET_BYTES))
-    dealt = stored(deal(rows, buckets).repartition(buckets + 1, "bucket"), "tokens")
+    buckets = buckets or -(-text_bytes(docs, text) // BUCKET_BYTES) or 1
+    dealt = bucketed(deal(rows, buckets), "bucket", buckets, "tokens")
     content, listed = dealt.where("bucket >= 0"), dealt.where("bucket < 0")
 
     def gather(g: dict | None, turn: int) -> np.ndarray:
