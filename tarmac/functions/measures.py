@@ -68,3 +68,8 @@ def pct(numer, denom) -> Column:
     q = F.call_function("div", F.abs(n) * 20000 + F.abs(d), F.abs(d) * 2)
     sign = F.when((n < 0) != (d < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
     return F.when(d != 0, sign * q / 100.0)
+
+
+def distinct_count(column: str):
+    """Exact number of distinct non-NULL values in one pass; for columns with few values per group (codes)."""
+    return F.size(F.collect_set(column)).cast("long")

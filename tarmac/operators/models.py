@@ -15,8 +15,12 @@ NUMERIC = ["distance_filled"]
 
 def risk_features(silver: DataFrame) -> DataFrame:
     """Schedule-time features of flown flights with a known arrival outcome, and the label."""
-    rows = silver.filter((F.col("is_cancelled") == F.lit(False)) & F.col("is_arr_del15").isNotNull())
-    return rows.select(
+    return schedule_features(silver.filter((F.col("is_cancelled") == F.lit(False)) & F.col("is_arr_del15").isNotNull()))
+
+
+def schedule_features(flights: DataFrame) -> DataFrame:
+    """What is known before departure, for flights with or without an outcome (label is NULL without one)."""
+    return flights.select(
         "flight_date",
         "airline_code",
         "flight_number",
@@ -80,6 +84,16 @@ def fit_and_score(silver: DataFrame, holdout_months: int = 3, model_path: str =
     return out, auc
 
 
+def score_schedule(flights: DataFrame, model_path: str) -> DataFrame:
+    """Late-arrival probability of scheduled flights, which need no outcome, from a model saved by fit_and_score."""
+    from pyspark.ml import PipelineModel
+
+    rows = schedule_features(flights).drop("label")
+    scored = PipelineModel.load(model_path).transform(rows)
+    keys = ["flight_date", "airline_code", "flight_number", "origin_code", "dest_code", "crs_dep_min"]
+    return scored.select(*keys, vector_to_array(F.col("probability"))[1].alias("late_probability"))
+
+
 def cause_mix_clusters(causes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means over each airline-month's five cause shares (NULL share as 0); returns cluster per row."""
     shares = ["carrier_pct", "weather_pct", "nas_pct", "security_pct", "late_aircraft_pct"]

@@ -58,7 +58,8 @@ def late_delivery_report(bronze: DataFrame) -> DataFrame:
         F.date_format("flight_date", "yyyy-MM").alias("year_month"),
     )
     delivered = F.format_string("%04d-%02d", F.col("delivery_year"), F.col("delivery_month"))
-    late = df.filter(F.col("year_month").isNotNull() & (F.col("year_month") < delivered))
+    known = F.col("delivery_year").isNotNull() & F.col("delivery_month").isNotNull() & F.col("year_month").isNotNull()
+    late = df.filter(known & (F.col("year_month") < delivered))
     return late.groupBy(S.SOURCE_FILE, "delivery_year", "delivery_month", "year_month").agg(
         M.total().alias("late_rows")
     )

@@ -110,8 +110,8 @@ def airport_monthly_performance(silver: DataFrame) -> DataFrame:
         M.flown_avg("arr_delay").alias("avg_arr_delay_min"),
         M.flown_percentiles("arr_delay", [0.95]).alias("_p"),
         M.count_where(M.late()).alias("_late"),
-        F.count_distinct("airline_code").alias("airlines_operating"),
-        F.count_distinct("dest_code").alias("unique_destinations"),
+        M.distinct_count("airline_code").alias("airlines_operating"),
+        M.distinct_count("dest_code").alias("unique_destinations"),
     )
     return agg.select(
         *AIRPORT_KEYS,
@@ -282,15 +282,22 @@ GOLD_BUILDERS = {
 }
 
 
+def in_order(table: DataFrame, name: str) -> DataFrame:
+    """Rows of gold table `name` in the order it is read in."""
+    return table.orderBy(*[F.col(c).desc() if desc else F.col(c).asc() for c, desc in GOLD_ORDER[name]])
+
+
 def gold_table(silver: DataFrame, name: str) -> DataFrame:
+    """Gold table `name`, each task's rows in order; files keep no order across tasks, so readers use in_order."""
     order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in GOLD_ORDER[name]]
-    return GOLD_BUILDERS[name](silver).orderBy(*order)
+    return GOLD_BUILDERS[name](silver).sortWithinPartitions(*order)
 
 
 def write_gold(silver: DataFrame, name: str) -> DataFrame:
     from tarmac.sources.tables import write_table
 
-    return write_table(gold_table(silver, name), name, comment=GOLD_COMMENTS[name], properties={"quality": "gold"})
+    table = write_table(gold_table(silver, name), name, comment=GOLD_COMMENTS[name], properties={"quality": "gold"})
+    return in_order(table, name)
 
 
 # Entry points over a folder of input tables.

@@ -19,7 +19,6 @@ def ingest_periods(
     path: str,
     years=None,
     progress: str = None,
-    max_years: int = None,
     table: str = BRONZE,
 ) -> DataFrame:
     """Loads bronze rows into `path` partitioned by delivery year and month, a folder year per batch.
@@ -28,7 +27,7 @@ def ingest_periods(
     after a stop resumes where the previous run left off (see load_by_year).
     """
     rows = with_delivery_folder(bronze_rows.select(*S.BRONZE_COLUMNS))
-    load_by_year(spark, rows, path, years=years, progress=progress, max_years=max_years)
+    load_by_year(spark, rows, path, years=years, progress=progress)
     publish(
         spark,
         table,

@@ -31,8 +31,8 @@ def destination_airport_monthly(silver: DataFrame) -> DataFrame:
         M.count_where(M.cancelled()).alias("cancelled_arrivals"),
         M.flown_avg("arr_delay").alias("avg_arr_delay_min"),
         M.count_where(M.late()).alias("_late"),
-        F.count_distinct("airline_code").alias("airlines_operating"),
-        F.count_distinct("origin_code").alias("unique_origins"),
+        M.distinct_count("airline_code").alias("airlines_operating"),
+        M.distinct_count("origin_code").alias("unique_origins"),
     )
     return agg.select(
         *keys,
@@ -343,16 +343,17 @@ def approx_delay_percentiles(silver: DataFrame, accuracy: int = M.PERCENTILE_ACC
     )
 
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% error is five deviations away.
-DISTINCT_RSD = 0.01
+def _sketched_count(column: str):
+    """Distinct count from a sketch of 2^14 registers: a relative error under 1%, and exact for small sets."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))), F.lit(0)).cast("long")
 
 
-def approx_distinct_counts(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_counts(silver: DataFrame) -> DataFrame:
     """Sketch-based distinct airlines and destinations per departure airport-month (no Expand, no exact sets)."""
     return silver.groupBy("year_month", "origin_code").agg(
         M.total().alias("total_departures"),
-        F.approx_count_distinct("airline_code", rsd).alias("airlines_operating"),
-        F.approx_count_distinct("dest_code", rsd).alias("unique_destinations"),
+        _sketched_count("airline_code").alias("airlines_operating"),
+        _sketched_count("dest_code").alias("unique_destinations"),
     )
 
 

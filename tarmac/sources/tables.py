@@ -136,5 +136,14 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def clear_partitions(spark: SparkSession, name: str, column: str, values) -> None:
+    """Leaves the given values of the first partition column of `name` without rows (None is the NULL partition)."""
+    path, schema = table_location(spark, name), spark.read.table(name).drop(*partition_columns(spark, name)).schema
+    for v in values:
+        folder = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
 def partition_columns(spark: SparkSession, name: str) -> list:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]

@@ -13,6 +13,7 @@ from tarmac import schemas as S
 from tarmac.plans import inputs
 from tarmac.plans.loads import compact_table, ingest_periods
 from tarmac.sources.airports import read_airports
+from tarmac.sources.files import load_by_year, with_delivery_folder
 from tarmac.sources.flights import read_delivery_files
 from tarmac.sources.tables import table_comment, table_properties, write_table
 
@@ -78,9 +79,11 @@ def test_period_loads_replace_only_their_year_and_resume(spark, data_dir, scratc
     bronze = inputs.bronze(spark, root)
     path = f"{scratch}/bronze"
     progress = f"{scratch}/progress"
-    first = ingest_periods(spark, bronze, path, progress=progress, max_years=1)
-    loaded_years = {r.year for r in first.select("year").distinct().collect()}
-    assert len(loaded_years) == 1
+    odd = bronze.limit(3).withColumn(S.SOURCE_FILE, F.lit("landing/no_period.parquet"))
+    bronze = bronze.unionByName(odd)
+    rows = with_delivery_folder(bronze)
+    loaded_years = set(load_by_year(spark, rows, path, years=[2021], progress=progress))
+    assert loaded_years == {2021} and spark.read.parquet(path).select("year").distinct().count() == 1
     full = ingest_periods(spark, bronze, path, progress=progress)
     again = ingest_periods(spark, bronze, path, years=sorted(loaded_years))
     expected = bronze.count()

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.models import fit_and_score
+from tarmac.operators.models import fit_and_score, score_schedule
 from tarmac.plans import inputs
 from tarmac.plans.models import airline_cause_clusters
 
@@ -32,3 +32,12 @@ def test_cause_clusters_cover_every_airline_month_and_repeat(spark, data_dir):
     assert a.count() == silver.filter("is_cancelled = false AND arr_delay > 0").select("year_month", "airline_code").distinct().count()
     assert a.select("cluster").distinct().count() <= 4
     assert a.exceptAll(b).count() == 0
+
+
+def test_future_schedule_is_scored_without_outcomes(spark, data_dir, scratch):
+    silver = inputs.silver(spark, os.path.join(data_dir, "sf0.001"))
+    fit_and_score(silver, model_path=f"{scratch}/model")
+    future = silver.filter("flight_date is not null").limit(40)
+    future = future.withColumns({"is_arr_del15": F.lit(None).cast("boolean"), "is_cancelled": F.lit(None).cast("boolean")})
+    rows = score_schedule(future, f"{scratch}/model").collect()
+    assert len(rows) == 40 and all(0 < r.late_probability < 1 for r in rows)
