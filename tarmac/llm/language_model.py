@@ -29,9 +29,9 @@ END = np.uint64(0x1F3D5B79)
 ROUNDS, SAMPLES = 2, 2
 STRENGTH = 1.0
 #: Bytes of stored input to a bucket, about.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 #: Characters of text that are split into tokens at a time.
-CHUNK = 3 << 20
+CHUNK = 1 << 20
 
 _RNG = np.random.default_rng(7)
 _VALUES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
