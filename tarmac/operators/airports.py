@@ -1,18 +1,25 @@
 """Airport reference cleaning and flight enrichment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 
 NULL_MARKER = "\\N"  # the two characters backslash and N mark a missing value
 
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Largest dimension broadcast to every executor. The airport list of a whole
 # country is a few thousand rows; beyond this bound the joins fall back to a
 # shuffled join rather than shipping an unbounded table to each task.
 BROADCAST_MAX_ROWS = 200_000
 
 
+def decimal_number(name: str) -> Column:
+    """A text column as a double; NULL unless it is written as a decimal number (`10.5d` and `0x1p3` are not)."""
+    return F.when(F.col(name).rlike(DECIMAL_NUMBER), F.col(name).try_cast("double"))
+
+
 def clean_airports(raw: DataFrame) -> DataFrame:
     """Usable listings with typed coordinates and a space-trimmed code.
 
@@ -21,8 +28,8 @@ def clean_airports(raw: DataFrame) -> DataFrame:
     both coordinates parse with latitude in [-90, 90] and longitude in
     [-180, 180]. Listings sharing a code all stay.
     """
-    lat = F.col("latitude").try_cast("double")
-    lon = F.col("longitude").try_cast("double")
+    lat = decimal_number("latitude")
+    lon = decimal_number("longitude")
     return raw.filter(
         F.col("iata").isNotNull() & (F.col("iata") != NULL_MARKER) & (F.col("iata") != "")
         & lat.between(-90, 90)
@@ -34,7 +41,7 @@ def clean_airports(raw: DataFrame) -> DataFrame:
         "country",
         lat.alias("lat"),
         lon.alias("lon"),
-        F.col("timezone").try_cast("double").alias("tz_offset"),
+        decimal_number("timezone").alias("tz_offset"),
         "tz_database",
     )
 

@@ -2,9 +2,9 @@
 
 Rows are range-partitioned on the group and ordering columns together, so a
 group too big for one task is split across tasks at ordering boundaries. Each
-task sorts its rows and summarises every group segment it holds (rows,
-flagged rows, leading run, trailing run, longest run, all flagged) with
-vectorised pandas; the few segments of a group are then merged in task order
+task sorts its rows and summarises, batch by batch, every group segment it
+holds (rows, flagged rows, leading run, trailing run, longest run, all flagged)
+with vectorised pandas; the segments of a group are then merged in order
 with an associative rule, JVM-side:
 
     best(A + B)   = max(best A, best B, trailing A + leading B)
@@ -15,7 +15,7 @@ with an associative rule, JVM-side:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEGMENT_SCHEMA = "_g0 {t0}, _g1 {t1}, _pid int, n long, k long, lead long, trail long, best long, full boolean"
+SEGMENT_SCHEMA = "_g0 {t0}, _g1 {t1}, _pid int, n long, k long, lead long, trail long, best long, full boolean, _batch long"
 
 
 def _segments(group_cols):
@@ -57,26 +57,10 @@ def _segments(group_cols):
         return out
 
     def summarise(batches):
-        import numpy as np
-        import pandas as pd
-
-        carry = None
-        for pdf in batches:
-            pdf = pdf if carry is None else pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                carry = None
-                continue
-            # Hold back the last group of the batch: it may continue in the next batch.
-            tail = pdf[g].iloc[-1]
-            last = np.ones(len(pdf), dtype=bool)
-            for c in g:
-                v = pdf[c]
-                last &= ((v == tail[c]) | (v.isna() & pd.isna(tail[c]))).to_numpy()
-            carry, pdf = pdf[last].reset_index(drop=True), pdf[~last].reset_index(drop=True)
+        # A group that goes on in the next batch gets a segment there too; they are merged like those of two tasks.
+        for number, pdf in enumerate(batches):
             if not pdf.empty:
-                yield summarise_frame(pdf)
-        if carry is not None and not carry.empty:
-            yield summarise_frame(carry)
+                yield summarise_frame(pdf).assign(_batch=number)
 
     return summarise
 
@@ -98,7 +82,7 @@ def longest_runs(df: DataFrame, group_cols, order_cols, flag_col: str, partition
     schema = SEGMENT_SCHEMA.format(t0=types[g0], t1=types[g1])
     segs = ranged.select(g0, g1, "_flag", "_pid").mapInPandas(_segments([g0, g1]), schema)
     parts = segs.groupBy("_g0", "_g1").agg(
-        F.array_sort(F.collect_list(F.struct("_pid", "n", "k", "lead", "trail", "best", "full"))).alias("_s")
+        F.array_sort(F.collect_list(F.struct("_pid", "_batch", "n", "k", "lead", "trail", "best", "full"))).alias("_s")
     )
     zero = F.struct(
         F.lit(0).cast("long").alias("n"),

@@ -1,7 +1,7 @@
 """Writing the six tables: bronze, silver and the four gold tables, in dependency order.
 
 Silver is read from stored bronze and gold from stored silver. Each table is
-published atomically (see tarmac.sources.tables), so an interrupted refresh
+published once complete (see tarmac.sources.tables), so an interrupted refresh
 leaves every table either as it was or fully rebuilt, and a rerun converges to
 the same contents. Row counts and the silver expectation counts are observed
 during the writes themselves.

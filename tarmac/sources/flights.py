@@ -11,6 +11,8 @@ Either way the output is the 38-column bronze row: the 36 schema columns in
 schema order with unchanged values, then `source_file` and `ingestion_time`.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,7 +159,9 @@ def stored_type_groups(spark, paths, schema: T.StructType):
             yield pd.DataFrame(rows, columns=["path", "types"])
 
     typed = listing.mapInPandas(footers, "path string, types string")
-    grouped = typed.groupBy("types").agg(F.collect_list("path").alias("files")).collect()
+    grouped = defaultdict(list)
+    for row in typed.toLocalIterator():  # file names, which the scans list as well
+        grouped[row["types"]].append(row["path"])
     arrow_to_spark = {
         "int64": T.LongType(),
         "int32": T.IntegerType(),
@@ -172,8 +176,8 @@ def stored_type_groups(spark, paths, schema: T.StructType):
         "timestamp[ms, tz=UTC]": T.TimestampType(),
     }
     out = []
-    for row in grouped:
-        kinds = json.loads(row["types"])
+    for types, files in grouped.items():
+        kinds = json.loads(types)
         stored = {n: arrow_to_spark[k] for n, k in kinds.items() if k in arrow_to_spark}
-        out.append((stored, sorted(row["files"])))
+        out.append((stored, sorted(files)))
     return out

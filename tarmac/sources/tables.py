@@ -1,10 +1,11 @@
-"""Named tables with a comment and properties, published atomically.
-
-A write lands in a new version folder under the table's location; only once it
-has completed is the catalog entry pointed at it. Readers therefore see either
-the previous contents or the new ones, never a partial write, and a failed or
-interrupted write leaves the current table untouched. Earlier version folders
-are left in place for a retention job to remove.
+"""Named tables with a comment and properties, published once they are complete.
+
+A write lands in a new version folder under the table's location. The finished
+folder is registered under a temporary name, partitions included, and then takes
+the table's name. A failed or interrupted write leaves the current table as it
+was; between dropping the old entry and the renaming, the name is briefly
+missing, but it never shows part of the rows. Earlier version folders are left
+in place for a retention job to remove.
 """
 
 import time
@@ -72,7 +73,8 @@ def publish(spark: SparkSession, name: str, path: str, comment=None, properties=
     With `schema` the table is declared explicitly (so an empty folder is a
     valid empty table); otherwise the schema is read from the files.
     """
-    ddl = [f"CREATE TABLE {name}" + (f" ({schema_ddl(schema)})" if schema is not None else "") + " USING parquet"]
+    new = f"{name}_{uuid.uuid4().hex[:12]}"
+    ddl = [f"CREATE TABLE {new}" + (f" ({schema_ddl(schema)})" if schema is not None else "") + " USING parquet"]
     if partition_by:
         ddl.append("PARTITIONED BY (" + ", ".join(partition_by) + ")")
     ddl.append(f"LOCATION {_quote(path)}")
@@ -82,10 +84,11 @@ def publish(spark: SparkSession, name: str, path: str, comment=None, properties=
         ddl.append(
             "TBLPROPERTIES (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items()) + ")"
         )
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(" ".join(ddl))
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+        spark.sql(f"MSCK REPAIR TABLE {new}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -38,3 +38,15 @@ def test_hot_group_is_split_and_counted_exactly(spark):
         .count()
     )
     assert spread > 1
+
+
+def test_a_group_over_many_batches_is_one_run(spark):
+    day, size = datetime.date(2021, 1, 4), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    df = spark.createDataFrame([(day, "HOT", i, i != 70) for i in range(200)], "d date, tail string, pos int, late boolean")
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = longest_runs(df, ["d", "tail"], ["pos"], "late", 2).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [(r.rows, r.flagged, r.longest_run) for r in got] == [(200, 199, 129)]
