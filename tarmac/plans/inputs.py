@@ -9,6 +9,7 @@ from tarmac.sources.flights import read_landed
 REPORTS = "ontime_reports"
 RESUBMISSIONS = "ontime_resubmissions"
 AIRPORTS = "airport_refs"
+LEGS = "aircraft_legs"
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,6 +29,10 @@ def airports(spark: SparkSession, root: str) -> DataFrame:
     return clean_airports(raw_airports(spark, root))
 
 
+def legs(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, LEGS))
+
+
 def silver(spark: SparkSession, root: str) -> DataFrame:
     from tarmac.plans.silver import clean_flights
 

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("ontime_reports", "ontime_resubmissions", "airport_refs")
+TABLES = ("ontime_reports", "ontime_resubmissions", "airport_refs", "aircraft_legs")
 
 
 def duckdb_rows(folder: str, sql: str):
