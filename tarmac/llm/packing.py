@@ -11,6 +11,7 @@ task ever holds more than a batch of documents.
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -31,23 +32,38 @@ VOCABULARY = "byte_bpe_50k.json"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: Texts with a longer run of white space are encoded by the tokenizers library; about a million characters overflow tiktoken.
+LONG_SPACE = 100_000
+
+
 @lru_cache(1)
 def encoder(vocabulary: str):
-    """A byte-level BPE encoder for a vocabulary file of the tokenizers library.
+    """A function from a text to its ids by a byte-level BPE vocabulary file of the tokenizers library.
 
-    Gives the ids that library gives with add_special_tokens=False, several
-    times faster. Names of special tokens are ordinary text.
+    Gives the ids that library gives with add_special_tokens=False. Most texts
+    take tiktoken, which is several times faster; texts that name an added
+    token or hold very long white space take the library itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(vocabulary, encoding="utf-8") as f:
         content = json.load(f)
-    special = {t["content"] for t in content["added_tokens"]}
+    added = {t["content"] for t in content["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     to_byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-    ranks = {bytes(to_byte[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(to_byte[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in added}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = Tokenizer.from_file(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        spaces = re.finditer(r"\s+", text) if len(text) > LONG_SPACE else ()
+        if any(t in text for t in added) or any(m.end() - m.start() > LONG_SPACE for m in spaces):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def pieces(docs: DataFrame, vocabulary: str, doc_id="doc_id", text="text", capacity: int = CAPACITY) -> DataFrame:
@@ -58,7 +74,7 @@ def pieces(docs: DataFrame, vocabulary: str, doc_id="doc_id", text="text", capac
     """
 
     def run(frames):
-        encode, part = encoder(vocabulary).encode_ordinary, TaskContext.get().partitionId()
+        encode, part = encoder(vocabulary), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for f in frames:
             rows = []

@@ -126,12 +126,15 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, crowd):
         assert hashlib.sha256(got[i]["kept"]).digest() == hashlib.sha256(kept).digest()
 
 
-def test_packing_round_trip(docs):
+def test_packing_round_trip(spark):
+    """Made-up texts, also with the name of an added token and with very long white space."""
     from tokenizers import Tokenizer
 
+    texts = [*TEXTS, "a <|endoftext|> b", "a" + " " * 1_100_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     path = packing.vocabulary_path()
     tokenizer = Tokenizer.from_file(path)
-    ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in TEXTS]
+    ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
     rows = packing.pack(docs, path, capacity=256).collect()
     pieces, places = defaultdict(dict), defaultdict(list)
     for r in rows:
