@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import free_name, read_table, stored, words
 
-#: A finding's value: the last run of at least 12 key characters in a word.
-VALUE = r"([A-Za-z0-9+/_-]{12,})[^A-Za-z0-9]*$"
+#: A finding's value: any run of at least 12 key characters in a word.
+VALUE = "[A-Za-z0-9+/_-]{12,}"
+#: The last name in front of a value, with the signs between them.
+NAME = r"[\w.-]+[^\w.-]*$"
 #: Words that announce a credential, and prefixes that providers give their keys.
 ANNOUNCED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|auth)"
 ISSUED = r"^(AKIA[0-9A-Z]{12,}|gh[pousr]_[A-Za-z0-9]{20,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{10,})$"
@@ -28,7 +30,11 @@ FEATURES = ["length", "to_digit", "to_letter", "to_upper", "digits", "uppers", "
 
 
 def candidates(docs: DataFrame, doc_id="doc_id", text="text", path="source") -> DataFrame:
-    """(doc_id, path, place, value, word, before, after) of every candidate; `place` counts words from 0."""
+    """(doc_id, path, place, value, word, before, after) of every candidate; `place` counts words from 0.
+
+    A word may hold several, as in minified JSON, URLs and lists of settings.
+    `before` is the name in front of the value, in the same word if it has one.
+    """
     w = words(F.col("body"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"), F.col(path).alias("path"))
     rows = rows.select("doc_id", "path", w.alias("w"))
@@ -41,7 +47,17 @@ def candidates(docs: DataFrame, doc_id="doc_id", text="text", path="source") ->
     # `token = "value"`: the name stands two words before the value.
     named = F.when(near(-1).rlike("^[=:]+$"), F.concat(near(-2), near(-1))).otherwise(near(-1))
     found = found.select("doc_id", "path", "place", near(0).alias("word"), named.alias("before"), near(1).alias("after"))
-    return found.withColumn("value", F.regexp_extract("word", VALUE, 1)).where(F.col("value").rlike("[0-9]"))
+    # Splitting at the values leaves the text between them: piece n stands right before value n.
+    values, between = F.regexp_extract_all("word", F.lit(f"({VALUE})"), F.lit(1)), F.split("word", VALUE)
+    pairs = F.transform(
+        values,
+        lambda v, n: F.struct(
+            v.alias("value"), F.concat(F.when(n > 0, F.get(values, n - 1)).otherwise(""), F.get(between, n)).alias("lead")
+        ),
+    )
+    found = found.withColumn("pair", F.explode(pairs)).select("*", "pair.*").where(F.col("value").rlike("[0-9]"))
+    name = F.regexp_extract("lead", NAME, 0)
+    return found.withColumn("before", F.when(name != "", name).otherwise(F.concat("before", "lead"))).drop("pair", "lead")
 
 
 def known_endings(docs: DataFrame, text="text") -> list[str]:
@@ -61,7 +77,6 @@ def features(found: DataFrame, known: list[str]) -> DataFrame:
 
     grams = F.transform(F.sequence(F.lit(1), F.length(v) - 2), lambda i: F.lower(F.substring(v, i, F.lit(3))))
     hits = F.size(F.filter(grams, lambda g: F.array_contains(F.lit(known or [""]), g)))
-    label = F.regexp_extract("word", r"^([A-Za-z_]+)[=:]", 1)
     return found.withColumns(
         {
             "f_length": F.length(v),
@@ -72,7 +87,7 @@ def features(found: DataFrame, known: list[str]) -> DataFrame:
             "f_uppers": share("[A-Z]"),
             "f_coverage": hits / F.size(grams),
             "f_path": F.pmod(F.xxhash64(F.coalesce("path", F.lit(""))), F.lit(64)),
-            "f_announced": (F.col("before").rlike(r"[=:]$") | (label != "")).cast("int"),
+            "f_announced": F.col("before").rlike(r"[=:]\W*$").cast("int"),
             "f_before": F.pmod(F.xxhash64(F.lower("before")), F.lit(64)),
             "f_after": F.pmod(F.xxhash64(F.lower("after")), F.lit(64)),
         }
@@ -85,7 +100,7 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     Certain negatives are numbers, and words that neither stand after an
     assignment nor carry a provider's prefix.
     """
-    credential = F.col("value").rlike(ISSUED) | F.concat_ws(" ", "before", "word").rlike(ANNOUNCED + r"\w*\s*[=:]")
+    credential = F.col("value").rlike(ISSUED) | F.col("before").rlike(ANNOUNCED + r"[\w.-]*[^\w=:]*[=:]")
     plain = F.col("value").rlike("^[0-9+-]+$") | ~F.concat("before", "word").rlike("[=:]")
     return found.withColumn("label", F.when(credential, 1.0).when(plain, 0.0)).where("label is not null")
 

@@ -190,6 +190,23 @@ def test_secrets_are_masked_and_other_text_is_not(spark):
     assert all(got[i]["text"] == texts[i] for i in range(40, 82))
 
 
+def test_every_secret_inside_a_word_is_masked(spark):
+    """Keys here are made up for the test."""
+    rng = np.random.default_rng(1)
+    forms = [
+        '{{"token":"{}","id":1}}', "https://host/cb?token={}&x=1", 'token="{}",user=bob', "password={};secret={}",
+        "AWS_SECRET_ACCESS_KEY={},", 'token = "{}"',
+    ]
+    docs, want = [], []
+    for i in range(120):
+        form = forms[i % len(forms)]
+        keys = ["ghp_" + "".join(rng.choice(list("0123456789abcdefXYZ"), 30)) + "7" for _ in range(2)]
+        docs += [(2 * i, f"see {form.format(*keys)} there", "s"), (2 * i + 1, f"order {rng.integers(10**14, 10**15)} came", "s")]
+        want += [f"see {form.format(secrets.MASK, secrets.MASK)} there", docs[-1][1]]
+    got = by_id(secrets.mask_secrets(spark.createDataFrame(docs, "doc_id long, text string, source string")))
+    assert [got[i]["text"] for i in range(len(want))] == want
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "SHARD", 50)
     rng = np.random.default_rng(5)
