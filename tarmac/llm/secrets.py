@@ -21,7 +21,7 @@ NAME = r"[\w.-]+[^\w.-]*$"
 #: Words that announce a credential, and prefixes that providers give their keys.
 ANNOUNCED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|auth)"
 ISSUED = r"^(AKIA[0-9A-Z]{12,}|gh[pousr]_[A-Za-z0-9]{20,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{10,})$"
-#: The forest is trained on at most this many labelled findings, chosen by hash.
+#: The forest is trained on at most this many labelled findings of each kind, chosen by hash.
 LABELLED_FINDINGS = 20_000
 #: Word endings that make up at least this share of the corpus count as known; there are at most 1 / share of them.
 KNOWN_SHARE = 0.0002
@@ -108,19 +108,23 @@ def labelled_findings(found: DataFrame) -> DataFrame:
 def judge(found: DataFrame, labelled: DataFrame, known: list[str]) -> DataFrame:
     """`found` with `probability` and `is_secret`, from a forest trained on `labelled` (candidates with a label).
 
-    With labels of one kind only, every candidate gets that kind.
+    Both kinds weigh the same in training, however rare one of them is. With
+    labels of one kind only, every candidate gets that kind.
     """
-    chosen = labelled.orderBy(F.xxhash64("value", "doc_id", "place"), "value").limit(LABELLED_FINDINGS)
+    order = F.xxhash64("value", "doc_id", "place"), "value"
+    negative, positive = (labelled.where(F.col("label") == k).orderBy(*order).limit(LABELLED_FINDINGS) for k in (0.0, 1.0))
+    chosen = negative.union(positive)
     inputs = VectorAssembler(inputCols=[f"f_{x}" for x in FEATURES], outputCol="inputs", handleInvalid="keep")
     train = stored(features(chosen, known), "findings")
-    kinds = [r["label"] for r in train.select("label").distinct().collect()]
+    kinds = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     rows = features(found, known)
     if len(kinds) < 2:
-        out = rows.withColumn("probability", F.lit(kinds[0] if kinds else 0.0))
+        out = rows.withColumn("probability", F.lit(max(kinds, default=0.0)))
     else:
+        weight = F.when(F.col("label") == 1, max(kinds.values()) / kinds[1.0]).otherwise(max(kinds.values()) / kinds[0.0])
         forest = RandomForestClassifier(
-            featuresCol="inputs", labelCol="label", numTrees=20, maxDepth=6, seed=1, probabilityCol="chances"
-        ).fit(inputs.transform(train))
+            featuresCol="inputs", labelCol="label", weightCol="weight", numTrees=20, maxDepth=6, seed=1, probabilityCol="chances"
+        ).fit(inputs.transform(train).withColumn("weight", weight))
         out = forest.transform(inputs.transform(rows)).withColumn("probability", vector_to_array("chances")[1])
     return out.select(*found.columns, "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 

@@ -207,6 +207,17 @@ def test_every_secret_inside_a_word_is_masked(spark):
     assert [got[i]["text"] for i in range(len(want))] == want
 
 
+def test_rare_secrets_are_found_among_many_numbers(spark, monkeypatch):
+    """Keys and numbers here are made up for the test."""
+    monkeypatch.setattr(secrets, "LABELLED_FINDINGS", 200)
+    rng = np.random.default_rng(2)
+    texts = [f"order {rng.integers(10**14, 10**15)} came" for _ in range(4_000)]
+    for i in range(0, 4_000, 1_000):
+        texts[i] = "use ghp_" + "".join(rng.choice(list("0123456789abcdefXYZ"), 30)) + "7 here"
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in secrets.find_secrets(docs).where("is_secret").collect()} == set(range(0, 4_000, 1_000))
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "SHARD", 50)
     rng = np.random.default_rng(5)
