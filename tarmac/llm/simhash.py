@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import read_table, stored
+from tarmac.llm.common import free_name, read_table, stored
 from tarmac.operators.graph import connected_components
 
 MAX_BITS = 2
@@ -121,12 +121,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` without near duplicates: of every component, the row with the smallest id stays."""
-    found = stored(near_duplicates(docs, doc_id, text), "simhash-components")
-    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    left = docs.join(gone, doc_id, "left_anti")
-    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").limit(1).count()
-    return left.dropDuplicates([doc_id]) if repeated else left
+    """`docs` without near duplicates: of every component, one row with the smallest id stays.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "simhash-rows")
+    found = near_duplicates(rows, row, text).select(F.col("doc_id").alias(row), F.col("component_id").alias("component"))
+    ids = rows.select(row, F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(row).alias("row")).alias("rank"))
+    first = found.join(ids, row).groupBy("component").agg(F.min("rank").alias("rank")).select(F.col("rank.row").alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def simhash_job(spark: SparkSession, root: str) -> DataFrame:

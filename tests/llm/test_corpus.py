@@ -92,6 +92,14 @@ def test_simhash_groups_match_brute_force(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["component_id"] == i}
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    """Made-up rows with repeated and missing ids; only copies of a text are near duplicates."""
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcde")
+    rows = [(1, a), (1, b), (2, a), (2, c), (None, d), (None, e), (None, a), (3, e), (3, e)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (2, c), (None, d), (3, e)])
+
+
 @pytest.mark.parametrize("crowd", [2_000, 2])
 def test_simhash_links_keep_all_close_fingerprints_connected(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
