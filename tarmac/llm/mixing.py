@@ -3,13 +3,15 @@
 A document may belong to several domains. A classifier fitted on a labelled
 table predicts each document's domain posteriors; least squares then fits a
 rate for every document (how often it is repeated) so that the expected token
-totals of the domains meet their targets. Only the residuals, one number per
-domain, are gathered between steps; documents stay distributed and everything
+totals of the domains meet their targets. Only sums per domain and pair of
+domains are gathered between steps; documents stay distributed and everything
 runs as SQL functions.
 """
 
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ BUCKETS = 8_192
 LABELLED_DOCUMENTS = 20_000
 #: Posteriors are as sure as this many words of evidence make them, so that mixed documents stay mixed.
 EVIDENCE = 20
-#: Least and greatest rate: every document stays, and none is repeated more than four times.
-RATES = (1.0, 4.0)
+#: Least rate: every document stays. There is no greatest one, as a rare domain may need any number of copies.
+LEAST_RATE = 1.0
 #: Target token shares of the languages.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
@@ -65,44 +67,67 @@ def posteriors(text: Column, tables: dict) -> Column:
     return bind(word_buckets(text), chances)
 
 
-def rate(p: Column, steps: list[list[float]], rates: tuple[float, float] = RATES) -> Column:
-    """A document's rate after the given descent steps; each step holds one number per domain."""
-    r = F.lit(rates[0])
-    for step in steps:
-        r = r - sum(F.lit(x) * F.get(p, F.lit(k)) for k, x in enumerate(step))
-        r = F.least(F.greatest(r, F.lit(rates[0])), F.lit(rates[1]))
-    return r
+def rate(member: Column, weights: list[float]) -> Column:
+    """A document's rate, given one weight per domain.
+
+    `member` is a struct of n (tokens) and p (posteriors). Documents without
+    tokens change no total and keep the least rate.
+    """
+    extra = sum((F.lit(float(x)) * F.get(member["p"], F.lit(k)) for k, x in enumerate(weights)), F.lit(0.0))
+    return F.when(member["n"] > 0, LEAST_RATE + F.greatest(extra, F.lit(0.0))).otherwise(LEAST_RATE)
 
 
-def fit_rates(members: DataFrame, shares: list[float], rates=RATES, tolerance: float = 0.01) -> list[list[float]]:
-    """Descent steps after which expected domain totals are as near the target shares as `rates` allow.
+def fit_rates(members: DataFrame, shares: dict[str, float], ridge: float = 1e-4) -> tuple[list[float], dict[str, float]]:
+    """Weights whose rates bring expected domain totals to the target shares, and the shares they reach.
 
     `members` has columns n (tokens) and p (posteriors). Minimises the squared
     gaps between expected and target totals, each divided by the domain's size,
-    over rates within their bounds. The steps are those of projected gradient
-    descent with each document weighted by its tokens, for which a step of one
-    never overshoots. The target total is the least at which no domain has more
-    than its share, so nothing needs to be left out. Stops when a step lowers
-    the squared error by less than `tolerance` of itself.
+    plus `ridge` times the squared extra copies of every token, over rates of
+    at least LEAST_RATE. At the minimum a rate depends on the posteriors through
+    one weight per domain only; Newton steps find the weights. The target total
+    is the least at which no domain has more than its share, so nothing needs
+    to be left out. A domain that no document mostly belongs to cannot grow and
+    is left as it is. Shares that end more than 0.01 from their target are logged.
     """
     k = range(len(shares))
-
-    def totals(r: Column) -> list[float]:
-        row = members.agg(*[F.sum(r * F.col("n") * F.get("p", F.lit(d))).alias(f"d{d}") for d in k]).first()
-        return [row[d] or 0.0 for d in k]
-
-    size = totals(F.lit(1.0))
-    if not sum(size):
-        return []
-    total = max(m / s for m, s in zip(size, shares) if s)
-    steps, before = [], math.inf
+    n, p = F.col("n"), [F.get("p", F.lit(d)) for d in k]
+
+    def sums(*values: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in members.agg(*[F.sum(x).alias(f"s{i}") for i, x in enumerate(values)]).first()], float)
+
+    size, own = np.split(sums(*[n * x for x in p], *[F.when(x >= 0.5, n) for x in p]), 2)
+    if not size.sum():
+        return [], {}
+    share = np.array(list(shares.values()), float)
+    grows = own > 0
+    target = max(m / s for m, s in zip(size, share) if s) * share
+    scale = ridge * np.maximum(size, 1.0)
+
+    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The dual objective, the domains' totals, and how the totals grow with the weights."""
+        extra = rate(F.struct("n", "p"), weights) - LEAST_RATE
+        grown = F.when(extra > 0, n).otherwise(0)
+        found = sums(n * extra * extra / 2, *[n * extra * x for x in p], *[grown * p[i] * p[j] for i in k for j in k])
+        value = found[0] - weights @ (target - size) + (scale * weights * weights).sum() / 2
+        return value, size + found[1 : len(k) + 1], found[len(k) + 1 :].reshape(len(k), len(k))
+
+    weights = np.where(grows, np.maximum(target / np.maximum(size, 1.0) - 1, 1e-3), 0.0)
+    value, now, slope = at(weights)
     while True:
-        gaps = [x - total * s for x, s in zip(totals(rate(F.col("p"), steps, rates)), shares)]
-        error = sum(g * g / max(m, 1.0) for g, m in zip(gaps, size))
-        if error <= 1e-7 * total or before - error < tolerance * error:
-            return steps
-        before = error
-        steps.append([g / max(m, 1.0) for g, m in zip(gaps, size)])
+        gap = np.where(grows, now - target + scale * weights, 0.0)
+        if np.abs(gap).sum() <= 1e-4 * target.sum():
+            break
+        inner = np.where(np.outer(grows, grows), slope, 0.0) + np.diag(scale)
+        step, part = np.linalg.solve(inner, gap), 1.0
+        while (new := at(weights - part * step))[0] > value - 1e-4 * part * (gap @ step) and part > 1e-6:
+            part /= 2
+        if part <= 1e-6:  # as near as floating-point numbers allow
+            break
+        weights, (value, now, slope) = weights - part * step, new
+    reached = {d: float(x) for d, x in zip(shares, now / now.sum())}
+    if np.abs(now / now.sum() - share / share.sum()).max() > 0.01:
+        logging.getLogger(__name__).warning("target shares %s, reached %s", shares, reached)
+    return weights.tolist(), reached
 
 
 def copies(chosen: Column, key: Column) -> Column:
@@ -117,28 +142,30 @@ def memberships(docs: DataFrame, tables: dict, doc_id="doc_id", text="text") ->
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, shares: dict, doc_id="doc_id", text="text") -> DataFrame:
-    """(doc_id, n_tokens, posteriors, rate, copies) for every row of `docs`.
+    """(doc_id, n_tokens, posteriors, rate, reached, copies) for every row of `docs`.
 
+    `reached` is the same in every row: each domain's share of all tokens at these rates.
     Null and empty texts have no tokens and even posteriors. Repeated rows each
     get a rate. An empty table gives an empty result.
     """
     tables = fit_domains(docs, labelled, list(shares), doc_id, text)
     members = stored(memberships(docs, tables, doc_id, text), "memberships")
-    r = rate(F.col("p"), fit_rates(members, list(shares.values())))
-    named = F.map_from_arrays(F.array(*map(F.lit, shares)), F.col("p"))
-    return members.select("doc_id", F.col("n").alias("n_tokens"), named.alias("posteriors"), r.alias("rate")).withColumn(
-        "copies", copies(F.col("rate"), F.col("doc_id"))
-    )
+    weights, reached = fit_rates(members, shares)
+    names = F.array(*map(F.lit, shares))
+    named = F.map_from_arrays(names, F.col("p")).alias("posteriors")
+    ends = F.map_from_arrays(names, F.array(*[F.lit(reached.get(d, 0.0)) for d in shares])).alias("reached")
+    rates = members.select("doc_id", F.col("n").alias("n_tokens"), named, rate(F.struct("n", "p"), weights).alias("rate"), ends)
+    return rates.withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict, doc_id="doc_id", text="text") -> DataFrame:
     """`docs` with every row written as often as its rate says; columns are unchanged."""
     tables = fit_domains(docs, labelled, list(shares), doc_id, text)
-    steps = fit_rates(stored(memberships(docs, tables, doc_id, text), "memberships"), list(shares.values()))
-    p, each = free_name(docs, "p"), free_name(docs, "copy")
-    times = copies(rate(F.col(p), steps), F.col(doc_id))
-    out = docs.withColumn(p, posteriors(F.col(text), tables)["p"])
-    return out.withColumn(each, F.explode(F.sequence(F.lit(1), times))).drop(p, each)
+    weights, _ = fit_rates(stored(memberships(docs, tables, doc_id, text), "memberships"), shares)
+    member, each = free_name(docs, "member"), free_name(docs, "copy")
+    times = copies(rate(F.col(member), weights), F.col(doc_id))
+    out = docs.withColumn(member, posteriors(F.col(text), tables))
+    return out.withColumn(each, F.explode(F.sequence(F.lit(1), times))).drop(member, each)
 
 
 def reviewed_languages(spark: SparkSession, root: str) -> DataFrame:

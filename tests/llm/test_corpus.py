@@ -186,6 +186,18 @@ def test_mixing_meets_target_shares(spark):
     assert len(mixed) == 401 and sum(mixed[i] for i in range(0, 400, 4)) == pytest.approx(200, abs=25)
 
 
+def test_mixing_repeats_a_rare_domain_as_often_as_needed(spark):
+    """Made-up documents; one in 40 belongs to a domain that should have two fifths of the words."""
+    rows = [(i, " ".join(f"{'ab'[i % 40 == 0]}{(i * 7 + k) % 50}" for k in range(60))) for i in range(800)] + [(800, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "ab"[i % 40 == 0]) for i in range(400)], "id long, domain string")
+    out = mixing.document_rates(docs, labelled, {"a": 0.6, "b": 0.4}).collect()
+    assert out[0]["reached"]["b"] == pytest.approx(0.4, abs=0.01)
+    total = sum(r["rate"] * r["n_tokens"] for r in out)
+    assert sum(r["rate"] * r["n_tokens"] for r in out if r["doc_id"] % 40 == 0) / total == pytest.approx(0.4, abs=0.02)
+    assert {r["doc_id"]: r["copies"] for r in out}[800] == 1
+
+
 def test_secrets_are_masked_and_other_text_is_not(spark):
     """Keys and numbers here are made up for the test."""
     rng = np.random.default_rng(0)
