@@ -7,21 +7,15 @@ from tarmac import schemas as S
 
 
 def latest_first_order(df: DataFrame, order_by=S.INGESTION_TIME, keys=()):
-    """Newest first, then a total order over the remaining columns.
+    """Greatest values of `order_by` first, then a total order by a hash of the remaining columns.
 
-    Versions sharing the newest stamp are broken by source_file and then by
-    every other column, so the survivor is the same under any partitioning and
-    on every retry of a lost task. Only tied rows ever compare past the stamp.
+    The survivor is thus the same under any partitioning and on every retry of a
+    lost task. The hash is computed before the shuffle: a column that the query
+    does not use is read for it but never shuffled.
     """
     first = [order_by] if isinstance(order_by, str) else list(order_by)
     rest = [c for c in df.columns if c not in first and c not in keys and not c.startswith("_")]
-    if S.SOURCE_FILE in rest:
-        rest.remove(S.SOURCE_FILE)
-        rest.insert(0, S.SOURCE_FILE)
-    order = [F.col(c).desc_nulls_last() for c in first]
-    order += [F.col(rest[0]).desc_nulls_last()] if rest and rest[0] == S.SOURCE_FILE else []
-    order += [F.col(c).asc_nulls_first() for c in rest if c != S.SOURCE_FILE]
-    return order
+    return [F.col(c).desc_nulls_last() for c in first] + ([F.xxhash64(*rest).asc()] if rest else [])
 
 
 def keep_latest(df: DataFrame, keys=S.RAW_KEY, order_by=S.INGESTION_TIME) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.functions import measures as M
-from tarmac.operators.dedup import keep_latest
 from tarmac.operators.quality import SILVER_RULES, any_rule_failed, expectation_report
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
-from tarmac.plans.silver import with_flight_date
+from tarmac.plans.silver import latest_flights, with_flight_date
 from tarmac.sources.flights import delivery_folder
 
 # A stored code begins or ends with white space (space, tab or any Unicode white space).
@@ -32,13 +31,13 @@ def load_audit(bronze: DataFrame) -> DataFrame:
     """Per delivered file: rows loaded, rows the deduplication keeps, rows it supersedes.
 
     Two aggregations: rows per file over bronze, and kept rows per file over
-    keep_latest's output (whose per-partition top-1 already cut repeated keys
+    latest_flights' output (whose per-partition top-1 already cut repeated keys
     down before its shuffle), joined on the file.
     """
     loaded = bronze.groupBy(S.SOURCE_FILE).agg(
         F.max(S.INGESTION_TIME).alias(S.INGESTION_TIME), M.total().alias("bronze_rows")
     )
-    kept = keep_latest(with_flight_date(bronze)).groupBy(S.SOURCE_FILE).agg(M.total().alias("kept_rows"))
+    kept = latest_flights(bronze).groupBy(S.SOURCE_FILE).agg(M.total().alias("kept_rows"))
     return loaded.join(kept, S.SOURCE_FILE, "left").select(
         S.SOURCE_FILE,
         S.INGESTION_TIME,

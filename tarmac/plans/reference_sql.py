@@ -46,8 +46,8 @@ FLIGHT_DATE_SQL = (
     "CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(FlightDate AS DATE) END"
 )
 
-_tiebreak = [c for c in _raw if c not in ("Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest")]
-LATEST_ORDER = "ingestion_time DESC, source_file DESC, " + ", ".join(f"{c} ASC NULLS FIRST" for c in _tiebreak)
+# Versions equal in all of these differ in no figure of the reports; which of them stays is left open.
+LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in S.VERSION_ORDER)
 
 LATEST_CTE = (
     f"dated AS (SELECT *, {FLIGHT_DATE_SQL} AS flight_date FROM bronze), "

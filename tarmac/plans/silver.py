@@ -19,7 +19,7 @@ def with_flight_date(bronze: DataFrame) -> DataFrame:
 
 def latest_flights(bronze: DataFrame) -> DataFrame:
     """keep_latest over bronze rows: the 38 bronze columns plus flight_date, one row per natural key."""
-    return keep_latest(with_flight_date(bronze), keys=S.RAW_KEY)
+    return keep_latest(with_flight_date(bronze), S.RAW_KEY, S.VERSION_ORDER)
 
 
 def rename(df: DataFrame, mapping: dict) -> DataFrame:

@@ -58,6 +58,10 @@ LANDED_AT = "delivered_at"
 RAW_KEY = ["flight_date", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest"]
 SILVER_KEY = ["flight_date", "airline_code", "flight_number", "origin_code", "dest_code"]
 
+# Which version of a flight stays, greatest first: the newest delivery; within one file that reports
+# a flight twice, the worse outcome.
+VERSION_ORDER = [INGESTION_TIME, SOURCE_FILE, "Cancelled", "Diverted", "DepDelay", "ArrDelay"]
+
 # Raw column -> silver column for the 26 columns silver keeps, in input order.
 SILVER_RENAMES = {
     "Reporting_Airline": "airline_code",

@@ -5,9 +5,31 @@ import math
 
 import duckdb
 
+from tarmac import schemas as S
+from tarmac.plans import reference_sql as Q
+
 TABLES = ("ontime_reports", "ontime_resubmissions", "airport_refs", "aircraft_legs")
 
 
+def without_open_ties(source: str, folder: str) -> str:
+    """Copies the tables of `source`, leaving one of the flight versions that differ yet tie in the version order.
+
+    Any of them may survive deduplication, so reference SQL can only be compared where there are none.
+    """
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}/{t}.parquet')")
+    order = [c for c in S.VERSION_ORDER if c not in (S.SOURCE_FILE, S.INGESTION_TIME)] + ["delivery_file", "delivered_at"]
+    key = [Q.FLIGHT_DATE_SQL, *S.RAW_KEY[1:], *order]
+    for t in TABLES:
+        rows = f"SELECT * FROM {t}"
+        if t in ("ontime_reports", "ontime_resubmissions"):
+            rows += f" QUALIFY dense_rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(S.FLIGHT_COLUMNS)}) = 1"
+        con.execute(f"COPY ({rows}) TO '{folder}/{t}.parquet' (FORMAT parquet)")
+    return folder
+
+
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
