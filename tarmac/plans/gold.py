@@ -24,6 +24,14 @@ GOLD_COMMENTS = {
     "gold_delay_cause_analysis": "Gold: delay minutes and shares by cause per airline-month",
 }
 
+# Stored layout: each table partitioned by the period it summarises, so one period can be replaced.
+GOLD_PARTITIONS = {
+    "gold_airline_monthly_kpis": ["year_month"],
+    "gold_route_annual_performance": ["flight_year"],
+    "gold_airport_monthly_performance": ["year_month"],
+    "gold_delay_cause_analysis": ["year_month"],
+}
+
 
 def rank_within(df: DataFrame, partition_by, order_col: str, name: str) -> DataFrame:
     """rank() by `order_col` descending within each partition: ties share a rank and leave gaps."""
@@ -288,16 +296,25 @@ def in_order(table: DataFrame, name: str) -> DataFrame:
 
 
 def gold_table(silver: DataFrame, name: str) -> DataFrame:
-    """Gold table `name`, each task's rows in order; files keep no order across tasks, so readers use in_order."""
+    """Gold table `name`, one task's rows per period and in order; readers of several periods use in_order."""
     order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in GOLD_ORDER[name]]
-    return GOLD_BUILDERS[name](silver).sortWithinPartitions(*order)
+    return GOLD_BUILDERS[name](silver).hint("rebalance", *GOLD_PARTITIONS[name]).sortWithinPartitions(*order)
 
 
-def write_gold(silver: DataFrame, name: str) -> DataFrame:
+def write_gold(silver: DataFrame, name: str, metrics=None) -> DataFrame:
+    """Writes gold table `name` from silver rows and returns it as stored, columns and rows in order."""
     from tarmac.sources.tables import write_table
 
-    table = write_table(gold_table(silver, name), name, comment=GOLD_COMMENTS[name], properties={"quality": "gold"})
-    return in_order(table, name)
+    rows = gold_table(silver, name)
+    table = write_table(
+        rows,
+        name,
+        comment=GOLD_COMMENTS[name],
+        properties={"quality": "gold"},
+        partition_by=GOLD_PARTITIONS[name],
+        metrics=metrics,
+    )
+    return in_order(table.select(*rows.columns), name)
 
 
 # Entry points over a folder of input tables.

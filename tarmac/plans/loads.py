@@ -5,39 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import schemas as S
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
+from tarmac.plans.incremental import in_values
 from tarmac.plans.refresh import BRONZE, BRONZE_COMMENT, read_bronze, read_silver, write_bronze, write_silver
 from tarmac.plans.silver import clean_flights
-from tarmac.sources.files import compact, load_by_year, with_delivery_folder
-from tarmac.sources.tables import new_version_path, publish
+from tarmac.sources.files import compact, delivered_years, load_by_year, with_delivery_folder
+from tarmac.sources.tables import create_empty, new_version_path, partition_columns, write_table
 
 PARTITIONED_BRONZE_COLUMNS = S.BRONZE_COLUMNS + ["year", "month"]
 
 
+def open_by_period(spark: SparkSession, table: str, schema) -> None:
+    """Makes sure that `table` exists partitioned by delivery year and month; rows that it holds are kept."""
+    about = {"comment": BRONZE_COMMENT, "properties": {"quality": "bronze"}}
+    if not spark.catalog.tableExists(table):
+        create_empty(spark, table, schema, ["year", "month"], **about)
+    elif partition_columns(spark, table) != ["year", "month"]:
+        stored = with_delivery_folder(spark.read.table(table).select(*S.BRONZE_COLUMNS))
+        write_table(stored, table, partition_by=["year", "month"], **about)
+
+
 def ingest_periods(
-    spark: SparkSession,
-    bronze_rows: DataFrame,
-    path: str,
-    years=None,
-    progress: str = None,
-    table: str = BRONZE,
+    spark: SparkSession, bronze_rows: DataFrame, years=None, progress: str = None, table: str = BRONZE
 ) -> DataFrame:
-    """Loads bronze rows into `path` partitioned by delivery year and month, a folder year per batch.
+    """Loads bronze rows into `table`, partitioned by delivery year and month, a folder year per batch.
 
-    Registers `table` over the folder and returns it. With `progress`, a rerun
-    after a stop resumes where the previous run left off (see load_by_year).
+    Years loaded by earlier runs stay. Returns the rows of the years in
+    question. With `progress`, a rerun after a stop resumes where the previous
+    run left off (see load_by_year).
     """
     rows = with_delivery_folder(bronze_rows.select(*S.BRONZE_COLUMNS))
-    load_by_year(spark, rows, path, years=years, progress=progress)
-    publish(
-        spark,
-        table,
-        path,
-        comment=BRONZE_COMMENT,
-        properties={"quality": "bronze"},
-        partition_by=["year", "month"],
-        schema=rows.schema,
-    )
-    return spark.read.table(table).select(*PARTITIONED_BRONZE_COLUMNS)
+    open_by_period(spark, table, rows.schema)
+    wanted = list(delivered_years(rows)) if years is None else list(years)
+    load_by_year(spark, rows, table, years=wanted, progress=progress)
+    return spark.read.table(table).filter(in_values("year", wanted)).select(*PARTITIONED_BRONZE_COLUMNS)
 
 
 def compact_table(spark: SparkSession, source: DataFrame, max_records_per_file: int = 1_000_000, path: str = None):
@@ -51,8 +51,8 @@ def compact_table(spark: SparkSession, source: DataFrame, max_records_per_file:
 
 
 def multi_period_ingest_job(spark: SparkSession, root: str, years=None) -> DataFrame:
-    path = new_version_path(spark, "bronze_flightes_by_period")
-    return ingest_periods(spark, inputs.bronze(spark, root), path, years=years)
+    """Loads the deliveries into stored bronze a year at a time; `years` limits the load to some folder years."""
+    return ingest_periods(spark, inputs.bronze(spark, root), years=years)
 
 
 def compact_files_job(spark: SparkSession, root: str, max_records_per_file: int = 1_000_000) -> DataFrame:

@@ -35,13 +35,7 @@ TABLE_ORDER = [
 ]
 
 # Stored layout: silver by flight month, gold by the period it summarises.
-PARTITIONS = {
-    SILVER: ["year_month"],
-    "gold_airline_monthly_kpis": ["year_month"],
-    "gold_route_annual_performance": ["flight_year"],
-    "gold_airport_monthly_performance": ["year_month"],
-    "gold_delay_cause_analysis": ["year_month"],
-}
+PARTITIONS = {SILVER: ["year_month"], **G.GOLD_PARTITIONS}
 
 
 def expectation_metrics(rules=SILVER_RULES) -> list:
@@ -110,15 +104,8 @@ def write_silver(silver: DataFrame, max_records_per_file: int = SILVER_MAX_RECOR
 
 def write_gold_table(silver: DataFrame, name: str) -> tuple:
     obs = Observation(name)
-    write_table(
-        G.gold_table(silver, name),
-        name,
-        comment=G.GOLD_COMMENTS[name],
-        properties={"quality": "gold"},
-        partition_by=PARTITIONS[name],
-        metrics=(obs, [F.count(F.lit(1)).alias("rows")]),
-    )
-    return silver.sparkSession.read.table(name), int(obs.get["rows"])
+    table = G.write_gold(silver, name, metrics=(obs, [F.count(F.lit(1)).alias("rows")]))
+    return table, int(obs.get["rows"])
 
 
 def full_refresh(spark: SparkSession, bronze_rows: DataFrame, airports: DataFrame, tables=None) -> tuple:

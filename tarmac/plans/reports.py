@@ -344,8 +344,12 @@ def approx_delay_percentiles(silver: DataFrame, accuracy: int = M.PERCENTILE_ACC
 
 
 def _sketched_count(column: str):
-    """Distinct count from a sketch of 2^14 registers: a relative error under 1%, and exact for small sets."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))), F.lit(0)).cast("long")
+    """Distinct count from a sketch of 2^14 registers: a relative error under 1%, and exact for small sets.
+
+    The sketch skips empty strings, so every value is counted behind a letter.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(column)), F.lit(14))
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")
 
 
 def approx_distinct_counts(silver: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ schema order with unchanged values, then `source_file` and `ingestion_time`.
 
 from collections import defaultdict
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,9 +104,9 @@ def _read(spark, path, schema: T.StructType, cast_types: bool) -> DataFrame:
 def _read_cast(spark, paths, schema: T.StructType) -> DataFrame:
     """Reads files whose numeric columns may be stored with other numeric types.
 
-    Files are grouped by the stored types of the schema columns (read from the
-    Parquet footers by a distributed job); each group is scanned with its own
-    types and cast to the schema, and the groups are unioned into one plan.
+    Files are grouped by the stored types of the schema columns; each group is
+    scanned with its own types and cast to the schema, and the groups are
+    unioned into one plan.
     """
     groups = stored_type_groups(spark, paths, schema)
     parts = []
@@ -132,8 +134,6 @@ def _read_cast(spark, paths, schema: T.StructType) -> DataFrame:
 
 def stored_type_groups(spark, paths, schema: T.StructType):
     """[(stored types of the schema columns, files)] for the Parquet files under `paths`."""
-    import json
-
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
@@ -141,43 +141,24 @@ def stored_type_groups(spark, paths, schema: T.StructType):
         .load(list(paths))
         .select("path")
     )
-    wanted = [f.name for f in schema.fields]
-
-    def footers(batches):
-        import pandas as pd
-        import pyarrow.parquet as pq
-        from urllib.parse import urlparse
-
-        for b in batches:
-            rows = []
-            for p in b["path"]:
-                u = urlparse(p)
-                local = u.path if u.scheme in ("", "file") else p
-                sch = pq.read_schema(local)
-                kinds = {n: str(sch.field(n).type) for n in wanted if n in sch.names}
-                rows.append((p, json.dumps(kinds, sort_keys=True)))
-            yield pd.DataFrame(rows, columns=["path", "types"])
-
-    typed = listing.mapInPandas(footers, "path string, types string")
+    files = sorted(r["path"] for r in listing.toLocalIterator())  # file names, which the scans list as well
     grouped = defaultdict(list)
-    for row in typed.toLocalIterator():  # file names, which the scans list as well
-        grouped[row["types"]].append(row["path"])
-    arrow_to_spark = {
-        "int64": T.LongType(),
-        "int32": T.IntegerType(),
-        "int16": T.ShortType(),
-        "int8": T.ByteType(),
-        "double": T.DoubleType(),
-        "float": T.FloatType(),
-        "string": T.StringType(),
-        "large_string": T.StringType(),
-        "timestamp[us, tz=UTC]": T.TimestampType(),
-        "timestamp[ns, tz=UTC]": T.TimestampType(),
-        "timestamp[ms, tz=UTC]": T.TimestampType(),
-    }
-    out = []
-    for types, files in grouped.items():
-        kinds = json.loads(types)
-        stored = {n: arrow_to_spark[k] for n, k in kinds.items() if k in arrow_to_spark}
-        out.append((stored, sorted(files)))
-    return out
+    for stored, part in _runs_of_one_schema(spark, files):
+        grouped[tuple((n, stored[n].dataType) for n in schema.fieldNames() if n in stored.fieldNames())] += part
+    return [(dict(types), part) for types, part in grouped.items()]
+
+
+def _runs_of_one_schema(spark, files) -> list:
+    """Splits files, in name order, into runs that share a schema, as Spark reads it from their footers.
+
+    Spark merges the footers of all files in one distributed job, which fails if
+    a column has two types; the halves are then tried on their own. A type that
+    changes at some delivery costs about log2(files) such jobs.
+    """
+    try:
+        return [(spark.read.option("mergeSchema", "true").parquet(*files).schema, files)]
+    except (PySparkException, Py4JJavaError) as e:
+        if len(files) == 1 or "CANNOT_MERGE_SCHEMA" not in str(e):
+            raise
+    half = len(files) // 2
+    return _runs_of_one_schema(spark, files[:half]) + _runs_of_one_schema(spark, files[half:])

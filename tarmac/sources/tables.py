@@ -122,31 +122,46 @@ def create_empty(spark: SparkSession, name: str, schema, partition_by=None, comm
     return spark.read.table(name)
 
 
-def overwrite_partitions(df: DataFrame, name: str) -> None:
+def overwrite_partitions(df: DataFrame, name: str, max_records_per_file: int = 0) -> None:
     """Replaces, in place, only the partitions of table `name` that `df` holds rows for.
 
-    `df` must not read from the partitions being replaced (stage it first).
+    `df` must not read from the partitions being replaced (stage it first). A
+    table without partitions is refused: it could only be replaced whole.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    cols = [c for c in spark.read.table(name).columns]
     parts = partition_columns(spark, name)
-    df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
-        path
-    )
-    if parts:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+    if not parts:
+        raise ValueError(f"table {name} is not partitioned, so replacing part of it would drop its other rows")
+    df.select(*spark.read.table(name).columns).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).option("maxRecordsPerFile", int(max_records_per_file)).partitionBy(*parts).parquet(table_location(spark, name))
+    spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def clear_partitions(spark: SparkSession, name: str, column: str, values) -> None:
-    """Leaves the given values of the first partition column of `name` without rows (None is the NULL partition)."""
-    path, schema = table_location(spark, name), spark.read.table(name).drop(*partition_columns(spark, name)).schema
-    for v in values:
-        folder = "__HIVE_DEFAULT_PARTITION__" if v is None else v
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+def clear_partitions(spark: SparkSession, name: str, partitions) -> None:
+    """Leaves the given partitions of `name` without rows.
+
+    Each partition is a tuple of values, one for every partition column or for
+    the first few of them; None is the NULL partition.
+    """
+    parts = partition_columns(spark, name)
+    path, schema = table_location(spark, name), spark.read.table(name).drop(*parts).schema
+    for values in partitions:
+        folders = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(parts, values)]
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet("/".join([path, *folders]))
     spark.sql(f"REFRESH TABLE {name}")
 
 
 def partition_columns(spark: SparkSession, name: str) -> list:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def stored_partitions(spark: SparkSession, name: str) -> set:
+    """The partitions of `name` as tuples of strings (None for NULL), from the catalog alone."""
+
+    def value(part: str):
+        v = part.split("=", 1)[1]
+        return None if v in ("__HIVE_DEFAULT_PARTITION__", "null") else v
+
+    return {tuple(value(p) for p in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}

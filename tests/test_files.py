@@ -13,9 +13,9 @@ from tarmac import schemas as S
 from tarmac.plans import inputs
 from tarmac.plans.loads import compact_table, ingest_periods
 from tarmac.sources.airports import read_airports
-from tarmac.sources.files import load_by_year, with_delivery_folder
+from tarmac.sources.files import delivered_years, load_by_year, with_delivery_folder
 from tarmac.sources.flights import read_delivery_files
-from tarmac.sources.tables import table_comment, table_properties, write_table
+from tarmac.sources.tables import overwrite_partitions, table_comment, table_properties, write_table
 
 
 def test_write_table_publishes_comment_properties_and_survives_a_failed_write(spark):
@@ -74,21 +74,57 @@ def test_multi_airport_json(spark, scratch):
     assert rows["AAA"].tz_offset is None and rows["CCC"].tz_offset == 5.5 and rows["CCC"].lat == 90.0
 
 
-def test_period_loads_replace_only_their_year_and_resume(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "sf0.001")
-    bronze = inputs.bronze(spark, root)
-    path = f"{scratch}/bronze"
-    progress = f"{scratch}/progress"
-    odd = bronze.limit(3).withColumn(S.SOURCE_FILE, F.lit("landing/no_period.parquet"))
-    bronze = bronze.unionByName(odd)
-    rows = with_delivery_folder(bronze)
-    loaded_years = set(load_by_year(spark, rows, path, years=[2021], progress=progress))
-    assert loaded_years == {2021} and spark.read.parquet(path).select("year").distinct().count() == 1
-    full = ingest_periods(spark, bronze, path, progress=progress)
-    again = ingest_periods(spark, bronze, path, years=sorted(loaded_years))
-    expected = bronze.count()
-    assert full.count() == expected and again.count() == expected
-    assert again.select(*S.BRONZE_COLUMNS).exceptAll(bronze).count() == 0
+@pytest.fixture()
+def deliveries(spark, data_dir):
+    bronze = inputs.bronze(spark, os.path.join(data_dir, "sf0.001"))
+    return bronze.unionByName(bronze.limit(3).withColumn(S.SOURCE_FILE, F.lit("landing/no_period.parquet")))
+
+
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_years_loaded_in_separate_runs_equal_one_load(spark, deliveries):
+    ingest_periods(spark, deliveries, years=[2022], table="t_two_runs")
+    second = ingest_periods(spark, deliveries, years=[2021], table="t_two_runs")
+    assert {r[0] for r in second.select("year").distinct().collect()} == {2021}
+    one_load = with_delivery_folder(deliveries)
+    stored = spark.read.table("t_two_runs").select(*one_load.columns)
+    assert same(stored, one_load.filter("year IN (2021, 2022)"))
+    ingest_periods(spark, deliveries, table="t_two_runs")
+    ingest_periods(spark, deliveries, years=[2022], table="t_two_runs")
+    assert same(spark.read.table("t_two_runs").select(*one_load.columns), one_load)
+
+
+def test_reloaded_year_drops_months_it_no_longer_has(spark, deliveries):
+    ingest_periods(spark, deliveries, table="t_months")
+    rest = with_delivery_folder(deliveries).filter("NOT (year <=> 2021 AND month <=> 3)")
+    ingest_periods(spark, rest, years=[2021], table="t_months")
+    assert same(spark.read.table("t_months").select(*rest.columns), rest)
+
+
+def test_load_resumes_after_its_finished_years(spark, deliveries, scratch):
+    ingest_periods(spark, deliveries, years=[2021], progress=f"{scratch}/progress", table="t_resumed")
+    rows = with_delivery_folder(deliveries)
+    later = sorted(y for y in delivered_years(rows) if y not in (None, 2021))
+    assert load_by_year(spark, rows, "t_resumed", progress=f"{scratch}/progress") == later + [None]
+    assert same(spark.read.table("t_resumed").select(*rows.columns), rows)
+
+
+def test_yearly_load_keeps_rows_of_a_table_without_partitions(spark, deliveries):
+    write_table(deliveries.filter(F.col(S.SOURCE_FILE).contains("year=2021")), "t_flat")
+    with pytest.raises(ValueError):
+        overwrite_partitions(deliveries, "t_flat")
+    ingest_periods(spark, deliveries, years=[2022], table="t_flat")
+    assert {r[0] for r in spark.read.table("t_flat").select("year").distinct().collect()} == {2021, 2022}
+
+
+def test_scan_of_a_year_is_narrowed_to_its_files(spark, data_dir):
+    rows = with_delivery_folder(inputs.bronze(spark, os.path.join(data_dir, "sf0.001")))
+    first, last, months = delivered_years(rows)[2022]
+    assert "year=2022" in first and "year=2022" in last and len(months) == 12
+    plan = rows.filter(F.col(S.SOURCE_FILE).between(first, last))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(delivery_file" in plan
 
 
 def test_compaction_caps_rows_per_file(spark, data_dir, scratch):

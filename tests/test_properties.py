@@ -93,20 +93,23 @@ def test_cancellation_codes_add_up(silver):
     assert codes.exceptAll(k).count() == 0 and k.exceptAll(codes).count() == 0
 
 
-def test_approx_distinct_within_five_percent(silver):
-    from tarmac.plans.reports import DISTINCT_RSD
-
-    both = silver.groupBy("year_month", "origin_code").agg(
-        F.approx_count_distinct("airline_code", DISTINCT_RSD).alias("aa"),
-        F.approx_count_distinct("dest_code", DISTINCT_RSD).alias("ad"),
-        F.count_distinct("airline_code").alias("ea"),
-        F.count_distinct("dest_code").alias("ed"),
+def test_approx_distinct_counts_are_within_five_percent(silver):
+    """Empty codes are codes too: every tenth destination is made empty."""
+    silver = silver.withColumn("dest_code", F.when(F.col("flight_number") % 10 == 0, "").otherwise(F.col("dest_code")))
+    got = {(r[0], r[1]): r[2:] for r in reports.approx_distinct_counts(silver).collect()}
+    exact = silver.groupBy("year_month", "origin_code").agg(
+        F.count(F.lit(1)), F.count_distinct("airline_code"), F.count_distinct("dest_code")
     )
-    bad = both.filter(
-        (F.abs(F.col("aa") - F.col("ea")) > 0.05 * F.col("ea")) | (F.abs(F.col("ad") - F.col("ed")) > 0.05 * F.col("ed"))
-    )
-    assert bad.count() == 0
-    assert reports.approx_distinct_counts(silver).count() == both.count()
+    want = {(r[0], r[1]): r[2:] for r in exact.collect()}
+    assert got.keys() == want.keys()
+    for key, (rows, *counts) in want.items():
+        assert got[key][0] == rows
+        assert all(abs(g - w) <= 0.05 * w for g, w in zip(got[key][1:], counts)), key
+
+
+def test_approx_distinct_counts_of_one_empty_code(spark):
+    one = spark.createDataFrame([("2021-01", "AAA", None, "")], "year_month string, origin_code string, airline_code string, dest_code string")
+    assert tuple(reports.approx_distinct_counts(one).first()) == ("2021-01", "AAA", 1, 0, 1)
 
 
 def test_percentile_rank_bounds(silver):
