@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import schemas as S
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
-from tarmac.plans.incremental import in_values
 from tarmac.plans.refresh import BRONZE, BRONZE_COMMENT, read_bronze, read_silver, write_bronze, write_silver
 from tarmac.plans.silver import clean_flights
 from tarmac.sources.files import compact, delivered_years, load_by_year, with_delivery_folder
-from tarmac.sources.tables import create_empty, new_version_path, partition_columns, write_table
+from tarmac.sources.tables import create_empty, in_values, new_version_path, partition_columns, write_table
 
 PARTITIONED_BRONZE_COLUMNS = S.BRONZE_COLUMNS + ["year", "month"]
 
