@@ -27,6 +27,25 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+#: For every byte, what terms are split from: a-z for A-Z, a space for all other ASCII but digits and a-z.
+_TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def terms(text: str | None) -> list[bytes]:
+    """Runs of ASCII letters (lower-cased), digits and characters beyond ASCII, as UTF-8; a null text has none."""
+    return (text or "").encode().translate(_TERM_BYTES).split()
+
+
+def in_blocks(queries: DataFrame, text: str, chars: int):
+    """Yields the rows of a table of queries in lists of about `chars` characters of `text`, so that tasks can hold one.
+
+    An empty table gives one empty list.
+    """
+    blocks = (queries.agg(F.sum(F.char_length(text))).first()[0] or 0) // chars + 1
+    for b in range(blocks):
+        yield queries.where(F.pmod(F.xxhash64(*queries.columns), F.lit(blocks)) == b).collect()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
