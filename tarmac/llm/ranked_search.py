@@ -175,7 +175,8 @@ def not_excluded(bounds: Bounds, least: np.ndarray):
                 for keys, b in bounds.of_row(row):
                     reached = (b >= least[:, None]).T
                     some = np.nonzero(reached.any(axis=1))[0]
-                    yield pd.DataFrame({"key": keys[some], "queries": [np.nonzero(reached[k])[0] for k in some]})
+                    if len(some):
+                        yield pd.DataFrame({"key": keys[some], "queries": [np.nonzero(reached[k])[0].tolist() for k in some]})
 
     return run
 
