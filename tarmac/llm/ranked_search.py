@@ -27,7 +27,7 @@ TOP = 20
 #: Counts at which a term is entered in a signature once more.
 LEVELS = (1, 2, 4, 8, 16)
 #: Slices that an entry sets, and bits to an entry, at least.
-SET_BITS, ENTRY_BITS = 4, 8
+SET_BITS, ENTRY_BITS = 6, 12
 #: Signatures have 2 ** k bits for k in steps of two, from this one on.
 SMALLEST = 10
 #: Characters of queries that are searched for at a time.

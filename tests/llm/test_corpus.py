@@ -273,6 +273,23 @@ def test_language_model_base_and_held_out_score(spark, data_dir):
     assert sum(r["score"] for r in held) > 0.95 * sum(r["base_score"] for r in held)
 
 
+def test_language_model_learns_what_follows_a_word(spark):
+    """Made-up texts in which every word has one of two successors; half of the texts are held out."""
+    rng = np.random.default_rng(2)
+    follow = rng.integers(0, 200, (200, 2))
+
+    def text(n):
+        w = [int(rng.integers(200))]
+        for _ in range(n):
+            w.append(int(follow[w[-1], rng.integers(2)]))
+        return " ".join(f"{chr(97 + k % 26)}{k}" for k in w)
+
+    docs = spark.createDataFrame([(i % 150, text(60)) for i in range(300)], "doc_id long, text string")
+    got = language_model.score_texts(docs, held_out=F.col("doc_id") % 2 == 1, buckets=2).toPandas()
+    held = got[got["held_out"]]
+    assert len(got) == 300 and held["score"].sum() > 0.6 * held["base_score"].sum()
+
+
 def test_compression_classifier_on_held_out_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
