@@ -11,6 +11,7 @@ pages' own texts, whose labels are known by construction.
 import html
 import re
 import zlib
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -20,14 +21,18 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import read_table
 
-#: Layouts are composed from at most this many pages, chosen by the hash of their id.
-TRAINING_PAGES = 150
+#: Layouts are composed from at most this many pages, chosen by the hash of their id, none with more characters than this.
+TRAINING_PAGES, TRAINING_CHARS = 150, 200_000
 LAYOUTS = 600
 WIDTH, HIDDEN, PASSES = 96, 20, 12
+#: Blocks that the network reads at a time, padding included; a longer page is read alone.
+BATCH_BLOCKS = 16_384
 
+# Tags, comments and quoted values that are never closed run to the end of the page, so every character is read once.
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|([^<]+|<)",
+    r"|<(/?)([a-zA-Z][\w-]*+)((?:[^=>]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 ATTRIBUTES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -54,20 +59,30 @@ OTHERS = [
 ]  # containers of everything that is not the article
 
 
-def blocks(page: str | None) -> list[tuple[tuple, str]]:
-    """(tag path, text) of every block, in page order.
+@lru_cache(1 << 18)
+def slot(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % WIDTH
+
+
+def marks(words) -> frozenset:
+    """Places that the words of a tag path take in a block's vector, two for each; there are few, however deep the path."""
+    return frozenset(k for w in words for k in (slot(w), WIDTH + slot("~" + w)))
+
+
+def blocks(page: str | None) -> list[tuple[frozenset, str]]:
+    """(marks of the tag path, text) of every block, in page order.
 
     Character references are decoded and white space becomes single spaces.
     Scripts, styles and comments have no blocks. Unclosed and stray tags are
     tolerated.
     """
-    out, stack, text = [], [], []
+    out, stack, text, opened = [], [("", frozenset())], [], Counter()
 
     def flush():
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            out.append((tuple(w for _, names in stack for w in names), words))
+            out.append((stack[-1][1], words))
 
     for m in TOKENS.finditer(page or ""):
         if m[5]:
@@ -80,38 +95,34 @@ def blocks(page: str | None) -> list[tuple[tuple, str]]:
             continue
         flush()
         if m[2]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
                     break
         elif name not in EMPTY and not m[4].endswith("/"):
-            if name in ALONE and stack and stack[-1][0] == name:
-                stack.pop()
+            if name in ALONE and stack[-1][0] == name:
+                opened[stack.pop()[0]] -= 1
             values = " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(m[4])) if m[4] else ""
-            stack.append((name, [name, *re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower())]))
+            own, around = marks([name, *re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower())]), stack[-1][1]
+            stack.append((name, around if own <= around else around | own))
+            opened[name] += 1
     flush()
     return out
 
 
-@lru_cache(1 << 18)
-def slot(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "replace")) % WIDTH
-
-
-def vectors(page: list[tuple[tuple, str]]) -> np.ndarray:
+def vectors(page: list[tuple[frozenset, str]]) -> np.ndarray:
     """One row per block: hashed path words, hashed text words, and the length of the text."""
     out = np.zeros((len(page), 3 * WIDTH + 2), np.float32)
     for k, (path, text) in enumerate(page):
-        for w in path:
-            out[k, slot(w)] = 1
-            out[k, WIDTH + slot("~" + w)] = 1
+        out[k, list(path)] = 1
         words = text.split(" ")
         np.add.at(out[k], [2 * WIDTH + slot(w) for w in words], 1 / len(words))
         out[k, -2:] = np.log1p(len(words)) / 5, 1
     return out
 
 
-def layouts(pages: list[list[tuple[tuple, str]]], n: int = LAYOUTS, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+def layouts(pages: list[list[tuple[frozenset, str]]], n: int = LAYOUTS, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
     """Composed training pages as (vectors, labels): an article between and around other parts."""
     rng, texts = np.random.default_rng(seed), [t for page in pages for _, t in page]
     out = []
@@ -135,7 +146,7 @@ def layouts(pages: list[list[tuple[tuple, str]]], n: int = LAYOUTS, seed: int =
             for _ in range(rng.integers(1, 7)):
                 tail = pick([["h1"], ["p"], ["p"], ["p"], ["p"], ["h2"], ["ul", "li"], ["blockquote"], ["div"], ["pre"], []])
                 page.append(((*outside, *home, *tail), piece(rng.random() < 0.3), 1))
-        out.append((vectors([(p, t) for p, t, _ in page]), np.array([y for _, _, y in page], np.float32)))
+        out.append((vectors([(marks(p), t) for p, t, _ in page]), np.array([y for _, _, y in page], np.float32)))
     return out
 
 
@@ -143,19 +154,20 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-x))
 
 
-def _lstm(x, w, u):
-    """Hidden states of one direction for x (steps, pages, width), and what its gradient needs."""
-    h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-    drive, trace, out = x @ w, [], []
-    for t in range(len(x)):
+def _lstm(drive, u, learning: bool = False):
+    """Hidden states of one direction for weighted inputs (steps, pages, gates), and what its gradient needs."""
+    h = c = np.zeros((drive.shape[1], HIDDEN), np.float32)
+    trace, out = [], np.empty((*drive.shape[:2], HIDDEN), np.float32)
+    for t in range(len(drive)):
         z = drive[t] + h @ u
         gates, g = _sigmoid(z[:, : 3 * HIDDEN]), np.tanh(z[:, 3 * HIDDEN :])
         i, f, o = gates[:, :HIDDEN], gates[:, HIDDEN : 2 * HIDDEN], gates[:, 2 * HIDDEN :]
         old, c = (h, c), f * c + i * g
         h = o * np.tanh(c)
-        trace.append((i, f, o, g, old, c))
-        out.append(h)
-    return np.stack(out), trace
+        out[t] = h
+        if learning:
+            trace.append((i, f, o, g, old, c))
+    return out, trace
 
 
 def _lstm_gradient(x, u, trace, dh):
@@ -180,13 +192,30 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x[0], x[1]
 
 
-def chances(pages: list[np.ndarray], model: dict) -> list[np.ndarray]:
+def driven(page: list[tuple[frozenset, str]], model: dict) -> np.ndarray:
+    """The weighted inputs of both directions for every block, a part of the page at a time."""
+    both = np.concatenate([model["w0"], model["w1"]], axis=1)
+    return np.concatenate([vectors(page[i : i + 4_096]) @ both for i in range(0, len(page), 4_096)])
+
+
+def chances(pages: list[list[tuple[frozenset, str]]], model: dict) -> list[np.ndarray]:
     """For every block of every page, the chance that it belongs to the article."""
-    ahead, back = (_lstm(x, model[w], model[u])[0] for x, w, u in zip(_padded(pages), ("w0", "w1"), ("u0", "u1")))
+    ahead, back = _padded([driven(p, model) for p in pages])
+    ahead, back = _lstm(ahead[..., : 4 * HIDDEN], model["u0"])[0], _lstm(back[..., 4 * HIDDEN :], model["u1"])[0]
     a, b = ahead @ model["v"][:HIDDEN], back @ model["v"][HIDDEN:-1]
     return [_sigmoid(a[: len(p), k] + b[: len(p), k][::-1] + model["v"][-1]) for k, p in enumerate(pages)]
 
 
+def together(parsed: list) -> list[list]:
+    """Deals (number, blocks) of pages, sorted by length, into batches of at most BATCH_BLOCKS blocks after padding."""
+    out = []
+    for x in sorted(parsed, key=lambda x: len(x[1])):
+        if not out or len(x[1]) * (len(out[-1]) + 1) > BATCH_BLOCKS or len(out[-1]) == 64:
+            out.append([])
+        out[-1].append(x)
+    return out
+
+
 def train(examples: list[tuple[np.ndarray, np.ndarray]], seed: int = 0) -> dict:
     """Fits the network with Adam on batches of pages of similar length."""
     rng, width = np.random.default_rng(seed), 3 * WIDTH + 2
@@ -202,7 +231,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], seed: int = 0) -> dict:
             pages, labels = zip(*batches[n])
             total, grad = sum(map(len, pages)), {}
             x = _padded(pages)
-            runs = [_lstm(x[k], model[f"w{k}"], model[f"u{k}"]) for k in (0, 1)]
+            runs = [_lstm(x[k] @ model[f"w{k}"], model[f"u{k}"], True) for k in (0, 1)]
             dh = [np.zeros_like(r[0]) for r in runs]
             grad["v"] = np.zeros_like(model["v"])
             for k, y in enumerate(labels):
@@ -224,8 +253,11 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], seed: int = 0) -> dict:
 
 def fit(pages: DataFrame, page_id="page_id", page="html") -> dict:
     """The network, trained on layouts composed from a bounded number of pages."""
-    rows = pages.where(F.col(page).isNotNull()).orderBy(F.xxhash64(page_id), page_id).limit(TRAINING_PAGES)
-    return train(layouts([blocks(r[0]) for r in rows.select(page).collect()]))
+    id_, html_ = F.col(page_id).alias("id"), F.col(page).alias("html")
+    chosen = pages.select(id_).distinct().orderBy(F.xxhash64("id"), "id").limit(TRAINING_PAGES)
+    rows = pages.select(id_, html_).join(F.broadcast(chosen), "id").where(F.char_length("html") <= TRAINING_CHARS)
+    found = sorted(r["html"] for r in rows.select("html").limit(TRAINING_PAGES).collect())
+    return train(layouts([blocks(p) for p in found]))
 
 
 def extract(pages: DataFrame, model: dict, page_id="page_id", url="url", page="html") -> DataFrame:
@@ -239,11 +271,9 @@ def extract(pages: DataFrame, model: dict, page_id="page_id", url="url", page="h
     def run(frames):
         for f in frames:
             texts = [""] * len(f)
-            parsed = [(k, blocks(p)) for k, p in enumerate(f["page"])]
-            parsed = sorted((x for x in parsed if x[1]), key=lambda x: len(x[1]))
-            for i in range(0, len(parsed), 64):
-                some = parsed[i : i + 64]
-                for (k, b), p in zip(some, chances([vectors(b) for _, b in some], shared.value)):
+            parsed = ((k, blocks(p)) for k, p in enumerate(f["page"]))
+            for some in together([x for x in parsed if x[1]]):
+                for (k, b), p in zip(some, chances([b for _, b in some], shared.value)):
                     texts[k] = "\n\n".join(t for (_, t), y in zip(b, p) if y >= 0.5)
             yield f[["page_id", "url"]].assign(text=texts)
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -327,3 +328,18 @@ def test_empty_tables(spark):
     assert similar_vectors.similar_vectors(vectors).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text.extract(pages, main_text.fit(pages)).count() == 0
+
+
+def test_broken_pages_are_read_once():
+    """Made-up pages of half a megabyte whose tags, quotes or comments never close."""
+    broken = ["<a<a", "<div>x", '<a "', '<a ="', "</<", "<!<", "<script>", "<div>" * 9 + "</p>"]
+    start = time.process_time()
+    sizes = [len(main_text.blocks(b * (500_000 // len(b)))) for b in broken]
+    assert sizes[1] == 500_000 // 6 and time.process_time() - start < 30
+    assert [t for _, t in main_text.blocks("<p data-x=it's>Hello <a href='>'>you</a> 1 < 2<p>b")] == ["Hello you 1 < 2", "b"]
+
+
+def test_pages_are_batched_by_their_blocks():
+    batches = main_text.together([(k, [None] * n) for k, n in enumerate([1, 40_000, 3, 9_000, 9_000, *[5] * 100])])
+    assert sum(map(len, batches)) == 105
+    assert all(len(b) == 1 or max(len(p) for _, p in b) * len(b) <= main_text.BATCH_BLOCKS for b in batches)
