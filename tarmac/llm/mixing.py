@@ -22,8 +22,8 @@ BUCKETS = 8_192
 LABELLED_DOCUMENTS = 20_000
 #: Posteriors are as sure as this many words of evidence make them, so that mixed documents stay mixed.
 EVIDENCE = 20
-#: Least rate: every document stays. There is no greatest one, as a rare domain may need any number of copies.
-LEAST_RATE = 1.0
+#: Descent ends when the gaps sum up to this share of all tokens, or shrink less than by this factor in a step.
+CLOSE, SLOWEST = 1e-3, 0.995
 #: Target token shares of the languages.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
@@ -67,27 +67,33 @@ def posteriors(text: Column, tables: dict) -> Column:
     return bind(word_buckets(text), chances)
 
 
-def rate(member: Column, weights: list[float]) -> Column:
-    """A document's rate, given one weight per domain.
+def rate(member: Column, steps: list[list[float]]) -> Column:
+    """A document's rate after the given steps down the gradient, each one number per domain; never below zero.
 
     `member` is a struct of n (tokens) and p (posteriors). Documents without
-    tokens change no total and keep the least rate.
+    tokens change no total and keep a rate of one.
     """
-    extra = sum((F.lit(float(x)) * F.get(member["p"], F.lit(k)) for k, x in enumerate(weights)), F.lit(0.0))
-    return F.when(member["n"] > 0, LEAST_RATE + F.greatest(extra, F.lit(0.0))).otherwise(LEAST_RATE)
+    if not steps:
+        return F.lit(1.0)
+    taken = F.array(*[F.array(*map(F.lit, step)) for step in steps])
 
+    def move(now, step):
+        return F.greatest(now - sum(F.get(step, F.lit(k)) * F.get(member["p"], F.lit(k)) for k in range(len(steps[0]))), F.lit(0.0))
 
-def fit_rates(members: DataFrame, shares: dict[str, float], ridge: float = 1e-4) -> tuple[list[float], dict[str, float]]:
-    """Weights whose rates bring expected domain totals to the target shares, and the shares they reach.
+    return F.when(member["n"] > 0, F.aggregate(taken, F.lit(1.0), move)).otherwise(1.0)
 
-    `members` has columns n (tokens) and p (posteriors). Minimises the squared
-    gaps between expected and target totals, each divided by the domain's size,
-    plus `ridge` times the squared extra copies of every token, over rates of
-    at least LEAST_RATE. At the minimum a rate depends on the posteriors through
-    one weight per domain only; Newton steps find the weights. The target total
-    is the least at which no domain has more than its share, so nothing needs
-    to be left out. A domain that no document mostly belongs to cannot grow and
-    is left as it is. Shares that end more than 0.01 from their target are logged.
+
+def fit_rates(members: DataFrame, shares: dict[str, float]) -> tuple[list[list[float]], dict[str, float]]:
+    """Steps of projected gradient descent whose rates bring expected domain totals to the target shares.
+
+    `members` has columns n (tokens) and p (posteriors). Starting from a rate
+    of one for every document, the squared gaps between expected and target
+    totals, each divided by the domain's size, are minimised over rates of zero
+    and more. With that scale a whole step never overshoots, however unequal
+    the domains are. The corpus keeps its size: common domains are thinned,
+    rare ones repeated as often as their target needs. A domain that no document
+    mostly belongs to cannot grow and is left as it is. Also returns the shares
+    that are reached; those more than 0.01 from their target are logged.
     """
     k = range(len(shares))
     n, p = F.col("n"), [F.get("p", F.lit(d)) for d in k]
@@ -96,38 +102,20 @@ def fit_rates(members: DataFrame, shares: dict[str, float], ridge: float = 1e-4)
         return np.array([x or 0.0 for x in members.agg(*[F.sum(x).alias(f"s{i}") for i, x in enumerate(values)]).first()], float)
 
     size, own = np.split(sums(*[n * x for x in p], *[F.when(x >= 0.5, n) for x in p]), 2)
-    if not size.sum():
-        return [], {}
     share = np.array(list(shares.values()), float)
-    grows = own > 0
-    target = max(m / s for m, s in zip(size, share) if s) * share
-    scale = ridge * np.maximum(size, 1.0)
-
-    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The dual objective, the domains' totals, and how the totals grow with the weights."""
-        extra = rate(F.struct("n", "p"), weights) - LEAST_RATE
-        grown = F.when(extra > 0, n).otherwise(0)
-        found = sums(n * extra * extra / 2, *[n * extra * x for x in p], *[grown * p[i] * p[j] for i in k for j in k])
-        value = found[0] - weights @ (target - size) + (scale * weights * weights).sum() / 2
-        return value, size + found[1 : len(k) + 1], found[len(k) + 1 :].reshape(len(k), len(k))
-
-    weights = np.where(grows, np.maximum(target / np.maximum(size, 1.0) - 1, 1e-3), 0.0)
-    value, now, slope = at(weights)
-    while True:
-        gap = np.where(grows, now - target + scale * weights, 0.0)
-        if np.abs(gap).sum() <= 1e-4 * target.sum():
-            break
-        inner = np.where(np.outer(grows, grows), slope, 0.0) + np.diag(scale)
-        step, part = np.linalg.solve(inner, gap), 1.0
-        while (new := at(weights - part * step))[0] > value - 1e-4 * part * (gap @ step) and part > 1e-6:
-            part /= 2
-        if part <= 1e-6:  # as near as floating-point numbers allow
-            break
-        weights, (value, now, slope) = weights - part * step, new
+    fitted = (own > 0) & (size > 0)
+    if not share[fitted].sum():
+        return [], {d: float(x / max(size.sum(), 1)) for d, x in zip(shares, size)}
+    target = np.where(fitted, share * size[fitted].sum() / share[fitted].sum(), size)
+    steps, now, last = [], size, math.inf
+    while CLOSE * target.sum() < (gap := np.abs(now - target).sum()) < SLOWEST * last:
+        steps.append(np.where(fitted, (now - target) / np.maximum(size, 1e-9), 0.0).tolist())
+        last, chosen = gap, rate(F.struct("n", "p"), steps)
+        now = sums(*[n * chosen * x for x in p])
     reached = {d: float(x) for d, x in zip(shares, now / now.sum())}
     if np.abs(now / now.sum() - share / share.sum()).max() > 0.01:
         logging.getLogger(__name__).warning("target shares %s, reached %s", shares, reached)
-    return weights.tolist(), reached
+    return steps, reached
 
 
 def copies(chosen: Column, key: Column) -> Column:
@@ -150,22 +138,22 @@ def document_rates(docs: DataFrame, labelled: DataFrame, shares: dict, doc_id="d
     """
     tables = fit_domains(docs, labelled, list(shares), doc_id, text)
     members = stored(memberships(docs, tables, doc_id, text), "memberships")
-    weights, reached = fit_rates(members, shares)
+    steps, reached = fit_rates(members, shares)
     names = F.array(*map(F.lit, shares))
     named = F.map_from_arrays(names, F.col("p")).alias("posteriors")
     ends = F.map_from_arrays(names, F.array(*[F.lit(reached.get(d, 0.0)) for d in shares])).alias("reached")
-    rates = members.select("doc_id", F.col("n").alias("n_tokens"), named, rate(F.struct("n", "p"), weights).alias("rate"), ends)
+    rates = members.select("doc_id", F.col("n").alias("n_tokens"), named, rate(F.struct("n", "p"), steps).alias("rate"), ends)
     return rates.withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict, doc_id="doc_id", text="text") -> DataFrame:
-    """`docs` with every row written as often as its rate says; columns are unchanged."""
+    """`docs` with every row written as often as its rate says, or left out; columns are unchanged."""
     tables = fit_domains(docs, labelled, list(shares), doc_id, text)
-    weights, _ = fit_rates(stored(memberships(docs, tables, doc_id, text), "memberships"), shares)
+    steps, _ = fit_rates(stored(memberships(docs, tables, doc_id, text), "memberships"), shares)
     member, each = free_name(docs, "member"), free_name(docs, "copy")
-    times = copies(rate(F.col(member), weights), F.col(doc_id))
+    times = copies(rate(F.col(member), steps), F.col(doc_id))
     out = docs.withColumn(member, posteriors(F.col(text), tables))
-    return out.withColumn(each, F.explode(F.sequence(F.lit(1), times))).drop(member, each)
+    return out.withColumn(each, F.explode(F.array_repeat(F.lit(1), times))).drop(member, each)
 
 
 def reviewed_languages(spark: SparkSession, root: str) -> DataFrame:
