@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import read_table, stored
 
 CAPACITY = 2048
+#: Shares of the fitted patterns that are tried. What they leave out is packed by best fit, which needs short pieces for that.
+SHARES = (0.9, 0.6, 0.3, 0.1, 0.02)
 END = 0
 VOCABULARY = "byte_bpe_50k.json"
 #: How the vocabulary's tokenizer splits text before merging bytes.
@@ -96,8 +98,8 @@ def pieces(docs: DataFrame, vocabulary: str, doc_id="doc_id", text="text", capac
     )
 
 
-def fit_patterns(counts: np.ndarray, capacity: int, passes: int = 150) -> list[tuple[int, tuple]]:
-    """(repeats, lengths) of patterns that fill sequences exactly, using no length more than `counts` allows."""
+def fit_patterns(counts: np.ndarray, capacity: int, passes: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of up to three lengths that fill a sequence exactly, and how often each should be used."""
     present = np.nonzero(counts[1:capacity])[0] + 1
     a, b = (x.ravel() for x in np.meshgrid(present, present, indexing="ij"))
     c = capacity - a - b
@@ -113,8 +115,12 @@ def fit_patterns(counts: np.ndarray, capacity: int, passes: int = 150) -> list[t
         used = np.bincount(rows.ravel(), np.tile(x, 3), capacity + 1)
         used[0] = 0
         x *= gain / np.maximum(used[rows].sum(axis=0), 1e-12)
-    # A tenth of the sequences stays open: filling them takes the short pieces that exact patterns would use up.
-    total = np.floor(np.cumsum(0.9 * x) + 0.5).astype(np.int64)
+    return rows, x
+
+
+def use_patterns(rows: np.ndarray, x: np.ndarray, counts: np.ndarray, share: float) -> list[tuple[int, tuple]]:
+    """(repeats, lengths) of the given share of the fitted patterns, rounded so that no length is used too often."""
+    total = np.floor(np.cumsum(share * x) + 0.5).astype(np.int64)
     repeats, left, plan = np.diff(total, prepend=0), counts.copy(), []
     for k in np.nonzero(repeats)[0]:
         lengths = tuple(int(n) for n in rows[:, k] if n)
@@ -156,12 +162,15 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple]]:
 
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[int, tuple]]:
     """(repeats, lengths) of sequences that use every counted piece exactly once."""
-    plan = fit_patterns(counts, capacity)
-    left = counts.copy()
-    for n, lengths in plan:
-        for m in lengths:
-            left[m] -= n
-    return plan + best_fit(left, capacity)
+    patterns, plans = fit_patterns(counts, capacity), []
+    for share in SHARES:
+        plan = use_patterns(*patterns, counts, share)
+        left = counts.copy()
+        for n, lengths in plan:
+            for m in lengths:
+                left[m] -= n
+        plans.append(plan + best_fit(left, capacity))
+    return min(plans, key=lambda plan: sum(n for n, _ in plan))
 
 
 def pack(docs: DataFrame, vocabulary: str, doc_id="doc_id", text="text", capacity: int = CAPACITY) -> DataFrame:
