@@ -21,6 +21,8 @@ from tarmac.llm.common import read_table
 
 #: At most this many labelled texts of each kind are read, chosen by the hash of their id.
 EXAMPLES = 3_000
+#: Labelled texts with more characters than this are no examples; they are scored like all others.
+EXAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 112_640
 BLOCK = 2_048
 LEVEL = 3
@@ -31,12 +33,14 @@ SMALL_LETTERS = bytes([*range(ord("a"), ord("z") + 1), *range(128, 256)])
 
 
 def build_dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """Equal shares of evenly spread texts, up to `size` bytes: what a block resembles is found as is."""
+    """Equal shares of evenly spread texts, from all over them, up to `size` bytes: what a block resembles is found as is."""
     if not texts:
         return b" " * 8
     share = max(size // len(texts), 256)
     step = max(len(texts) * share // size, 1)
-    return b"\n".join(t[:share] for t in texts[::step])[:size]
+    chosen = texts[::step]
+    starts = [max(len(t) - share, 0) * (k * 7 % 11) // 10 for k, t in enumerate(chosen)]
+    return b"\n".join(t[i : i + share] for i, t in zip(starts, chosen))[:size]
 
 
 def skeleton(data: bytes) -> bytes:
@@ -100,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id="doc_id", text="text") -> dic
     """
     known = labels.where("id is not null and good in (0, 1)").groupBy("id").agg(F.min("good").alias("good"))
     kinds = [known.where(F.col("good") == g).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES) for g in (0, 1)]
-    body = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body")).where("body is not null")
+    body = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body")).where(F.char_length("body") <= EXAMPLE_CHARS)
     rows = body.join(F.broadcast(kinds[0].union(kinds[1])), "id").orderBy(F.xxhash64("id"), "id").toPandas()
     texts = {g: [t.encode("utf-8", "replace") for t in rows["body"][rows["good"] == g]] for g in (0, 1)}
     if not all(len(t) > 1 for t in texts.values()):
