@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import mixing, packing, quality_rules, secrets, simhash
-from tarmac.llm.common import read_table, stored
+from tarmac.llm.common import free_name, read_table, stored
 
 
 def good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     trusted = quality_rules.trusted_documents(read_table(spark, root, "labels"))
-    return quality_rules.quality_verdicts(docs, trusted).where("quality.kept").drop("quality")
+    verdict = free_name(docs, "quality")
+    return quality_rules.quality_verdicts(docs, trusted, into=verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,7 +29,7 @@ def no_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeats documents until the languages have their target shares of the words."""
+    """Repeats or leaves out documents until the languages have their target shares of the words."""
     return mixing.mix(docs, mixing.reviewed_languages(spark, root), mixing.LANGUAGE_SHARES)
 
 

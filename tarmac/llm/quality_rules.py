@@ -115,17 +115,17 @@ def quality_verdicts(
     text: str = "text",
     threshold: float = THRESHOLD,
     buckets: int = BUCKETS,
+    into: str = "quality",
 ) -> DataFrame:
-    """Adds a struct column `quality` to `docs`: counts, base_failed, log_ratio and kept.
+    """Adds a struct column, named by `into`, to `docs`: counts, base_failed, log_ratio and kept.
 
     Every document gets a verdict. Null, empty and blank texts fail the simple
     limits and have a log ratio of zero; repeated rows and ids are judged one
-    by one. An existing column named `quality` is replaced.
+    by one. An existing column of that name is replaced.
     """
     weights = log_ratio_weights(docs, trusted, doc_id, text, buckets)
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
 
-
     def add(total, word):
         return total + sum(F.get(table, b) for b in gram_buckets(word, buckets))
 
@@ -141,7 +141,7 @@ def quality_verdicts(
             q["counts"].alias("counts"), failed.alias("base_failed"), q["log_ratio"].alias("log_ratio"), kept.alias("kept")
         )
 
-    return docs.withColumn("quality", bind(words(F.col(text)), judge))
+    return docs.withColumn(into, bind(words(F.col(text)), judge))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def test_pattern_plan_uses_every_piece_once():
 
 
 def test_mixing_meets_target_shares(spark):
-    """Made-up documents of two domains with words of their own; the smaller one has to be repeated."""
+    """Made-up documents of two domains with words of their own; the smaller one is repeated, the larger one thinned."""
     rows = [(i, " ".join(f"{'ab'[i % 4 == 0]}{(i * 7 + k) % 50}" for k in range(60))) for i in range(400)] + [(400, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labelled = spark.createDataFrame([(i, "ab"[i % 4 == 0]) for i in range(100)], "id long, domain string")
@@ -184,7 +184,8 @@ def test_mixing_meets_target_shares(spark):
     assert total["a"] / sum(total.values()) == pytest.approx(0.6, abs=0.01)
     assert all(r["posteriors"]["ab"[r["doc_id"] % 4 == 0]] > 0.9 for r in out)
     mixed = Counter(r["doc_id"] for r in mixing.mix(docs, labelled, shares).collect())
-    assert len(mixed) == 401 and sum(mixed[i] for i in range(0, 400, 4)) == pytest.approx(200, abs=25)
+    assert mixed[400] == 1 and sum(mixed.values()) == pytest.approx(401, abs=25)
+    assert sum(mixed[i] for i in range(0, 400, 4)) == pytest.approx(160, abs=20)
 
 
 def test_mixing_repeats_a_rare_domain_as_often_as_needed(spark):
