@@ -1,6 +1,6 @@
 """Quality rules: simple text limits, then a hashed n-gram log-likelihood ratio against trusted text.
 
-Two multinomials over hashed word n-grams are counted: one from all documents
+Two multinomials over hashed n-grams (words, pairs of words and endings) are counted: one from all documents
 (the raw corpus) and one from documents people trusted. A document's score is
 the mean, over its n-grams, of log(trusted share / raw share): text made of
 what only rejected pages contain scores far below zero whatever its length.
@@ -20,21 +20,26 @@ BUCKETS = 10_000
 #: The trusted multinomial is counted from at most this many documents, chosen by the hash of their id.
 TRUSTED_DOCUMENTS = 50_000
 #: Documents whose mean log ratio is lower are rejected.
-THRESHOLD = -0.7
+THRESHOLD = -0.4
 #: Fewer words than this, or a larger share of words in repeated 5-word windows, is rejected outright.
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 10, 20, 5
 
 
-def gram_buckets(word: Column, buckets: int = BUCKETS) -> list[Column]:
-    """Bucket numbers of a word's two n-grams: the word itself and its last three characters.
+def gram_buckets(tokens: Column, use, buckets: int = BUCKETS) -> Column:
+    """`use(bucket numbers)` for the three n-grams that start at each word: the word, it and the next one, and its ending.
 
-    The endings carry what words that occur once cannot: scripts, affixes and
-    stray punctuation. The two kinds are hashed apart.
+    Endings (the last three characters) carry what words that occur once
+    cannot: scripts, affixes and stray punctuation. The kinds are hashed apart.
     """
-    ending = F.concat(F.lit("~"), F.substring(word, -3, 3))
-    return [F.pmod(F.xxhash64(x), F.lit(buckets)).cast("int") for x in (word, ending)]
+
+    def at(word, i):
+        pair = F.xxhash64(word, F.lit("+"), F.coalesce(F.get(tokens, i + 1), F.lit("")))
+        hashes = F.xxhash64(word), pair, F.xxhash64(F.lit("~"), F.substring(word, -3, 3))
+        return use([F.pmod(h, F.lit(buckets)).cast("int") for h in hashes])
+
+    return F.transform(tokens, at)
 
 
 def _covered(windows: Column) -> Column:
@@ -92,8 +97,8 @@ def log_ratio_weights(docs: DataFrame, trusted: DataFrame, doc_id="doc_id", text
     body = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"))
     rows = (
         body.join(F.broadcast(chosen), "id", "left")
-        .select("good", F.explode(words(F.col("body"))).alias("word"))
-        .select("good", F.explode(F.array(*gram_buckets(F.col("word"), buckets))).alias("bucket"))
+        .select("good", F.explode(bind(words(F.col("body")), lambda w: gram_buckets(w, lambda b: F.array(*b), buckets))).alias("grams"))
+        .select("good", F.explode("grams").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("good").alias("good"))
         .collect()
@@ -126,11 +131,9 @@ def quality_verdicts(
     weights = log_ratio_weights(docs, trusted, doc_id, text, buckets)
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
 
-    def add(total, word):
-        return total + sum(F.get(table, b) for b in gram_buckets(word, buckets))
-
     def judge(w):
-        ratio = F.aggregate(w, F.lit(0.0), add) / F.greatest(2 * F.size(w), F.lit(1))
+        each = gram_buckets(w, lambda grams: sum(F.get(table, b) for b in grams), buckets)
+        ratio = F.aggregate(each, F.lit(0.0), lambda a, x: a + x) / F.greatest(3 * F.size(w), F.lit(1))
         return bind(F.struct(text_counts(F.col(text), w).alias("counts"), ratio.alias("log_ratio")), verdict)
 
     def verdict(q):
