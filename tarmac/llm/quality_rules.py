@@ -34,12 +34,15 @@ def gram_buckets(tokens: Column, use, buckets: int = BUCKETS) -> Column:
     cannot: scripts, affixes and stray punctuation. The kinds are hashed apart.
     """
 
-    def at(word, i):
-        pair = F.xxhash64(word, F.lit("+"), F.coalesce(F.get(tokens, i + 1), F.lit("")))
-        hashes = F.xxhash64(word), pair, F.xxhash64(F.lit("~"), F.substring(word, -3, 3))
-        return use([F.pmod(h, F.lit(buckets)).cast("int") for h in hashes])
+    def each(hashes):
+        def at(word, i):
+            own = F.get(hashes, i)
+            grams = own, F.xxhash64(own, F.get(hashes, i + 1)), F.xxhash64(F.substring(word, -3, 3), F.lit(1))
+            return use([F.pmod(h, F.lit(buckets)).cast("int") for h in grams])
 
-    return F.transform(tokens, at)
+        return F.transform(tokens, at)
+
+    return bind(F.transform(tokens, lambda w: F.xxhash64(w)), each)
 
 
 def _covered(windows: Column) -> Column:
