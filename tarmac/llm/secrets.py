@@ -1,9 +1,11 @@
 """Secret scanning: candidate strings in documents, judged by a random forest that removes false positives.
 
-Candidates are long runs of letters and digits. The forest sees a candidate's
-length, its character transitions, how much of it looks like dictionary words,
-the path (source) it was found under and its neighbouring words, and is
-trained on labelled findings. Everything runs as DataFrame operations.
+Candidates are long runs of key characters that hold a digit or change case
+inside, and what an announced assignment such as `password=` names, if it is
+long or mixes letters and digits. The forest sees a candidate's length, its
+character transitions, how much of it looks like dictionary words, the path
+(source) it was found under and its neighbouring words, and is trained on
+labelled findings. Everything runs as DataFrame operations.
 """
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,12 +16,17 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import free_name, read_table, stored, words
 
-#: A finding's value: any run of at least 12 key characters in a word.
-VALUE = "[A-Za-z0-9+/_-]{12,}"
+#: A finding's value: any run of at least 12 key characters in a word, or the shorter value of an announced assignment.
+VALUE = r"[A-Za-z0-9+/_-]{12,}"
+PASSWORD = r"[^\s\"'`&,;:=<>(){}\[\]]{6,}"
+#: What random keys have and plain words lack.
+MIXED = "[0-9]|[a-z][A-Z]"
 #: The last name in front of a value, with the signs between them.
 NAME = r"[\w.-]+[^\w.-]*$"
 #: Words that announce a credential, and prefixes that providers give their keys.
 ANNOUNCED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|auth)"
+ASSIGNED = ANNOUNCED + r"[\w.-]*[^\w=:]*[=:]"
+INLINE = f"(?<=(?i:password|passwd|pwd|secret|token|key|auth)[\"']{{0,1}}[=:][\"']{{0,1}}){PASSWORD}"
 ISSUED = r"^(AKIA[0-9A-Z]{12,}|gh[pousr]_[A-Za-z0-9]{20,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{10,})$"
 #: The forest is trained on at most this many labelled findings of each kind, chosen by hash.
 LABELLED_FINDINGS = 20_000
@@ -38,8 +45,15 @@ def candidates(docs: DataFrame, doc_id="doc_id", text="text", path="source") ->
     w = words(F.col("body"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"), F.col(path).alias("path"))
     rows = rows.select("doc_id", "path", w.alias("w"))
-    likely = F.transform("w", lambda x, i: F.when((F.length(x) >= 12) & x.rlike("[0-9]"), i))
-    found = rows.select("doc_id", "path", "w", F.explode(F.filter(likely, lambda i: i.isNotNull())).alias("place"))
+
+    def likely(x: Column, i: Column) -> Column:
+        """Cheap tests that every word with a candidate passes: it looks random, or an assignment is in or before it."""
+        last = F.get("w", i - 1)
+        assigned = x.contains("=") | x.contains(":") | last.endswith("=") | last.endswith(":")
+        return ((F.length(x) >= 12) & x.rlike(MIXED)) | ((F.length(x) >= 6) & F.coalesce(assigned, F.lit(False)))
+
+    places = F.transform("w", lambda x, i: F.when(likely(x, i), i))
+    found = rows.select("doc_id", "path", "w", F.explode(F.filter(places, lambda i: i.isNotNull())).alias("place"))
 
     def near(offset):
         return F.coalesce(F.get("w", F.col("place") + offset), F.lit(""))
@@ -47,17 +61,23 @@ def candidates(docs: DataFrame, doc_id="doc_id", text="text", path="source") ->
     # `token = "value"`: the name stands two words before the value.
     named = F.when(near(-1).rlike("^[=:]+$"), F.concat(near(-2), near(-1))).otherwise(near(-1))
     found = found.select("doc_id", "path", "place", near(0).alias("word"), named.alias("before"), near(1).alias("after"))
+    # Right after an announced assignment, shorter runs count from the start of the word.
+    announced = F.col("before").rlike(ASSIGNED + r"\W*$")
+    found = found.withColumn("shape", F.when(announced, f"{VALUE}|{PASSWORD}").otherwise(f"{VALUE}|{INLINE}"))
     # Splitting at the values leaves the text between them: piece n stands right before value n.
-    values, between = F.regexp_extract_all("word", F.lit(f"({VALUE})"), F.lit(1)), F.split("word", VALUE)
+    values, between = F.expr("regexp_extract_all(word, shape, 0)"), F.expr("split(word, shape)")
     pairs = F.transform(
         values,
         lambda v, n: F.struct(
             v.alias("value"), F.concat(F.when(n > 0, F.get(values, n - 1)).otherwise(""), F.get(between, n)).alias("lead")
         ),
     )
-    found = found.withColumn("pair", F.explode(pairs)).select("*", "pair.*").where(F.col("value").rlike("[0-9]"))
+    found = found.withColumn("pair", F.explode(pairs)).select("*", "pair.*")
     name = F.regexp_extract("lead", NAME, 0)
-    return found.withColumn("before", F.when(name != "", name).otherwise(F.concat("before", "lead"))).drop("pair", "lead")
+    found = found.withColumn("before", F.when(name != "", name).otherwise(F.concat("before", "lead")))
+    v, assigned = F.col("value"), F.col("before").rlike(ASSIGNED)
+    long = (F.length(v) >= 12) & (v.rlike(MIXED) | assigned)
+    return found.where(long | (assigned & v.rlike("[0-9]") & v.rlike("[A-Za-z]"))).drop("pair", "lead", "shape")
 
 
 def known_endings(docs: DataFrame, text="text") -> list[str]:
@@ -100,7 +120,7 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     Certain negatives are numbers, and words that neither stand after an
     assignment nor carry a provider's prefix.
     """
-    credential = F.col("value").rlike(ISSUED) | F.col("before").rlike(ANNOUNCED + r"[\w.-]*[^\w=:]*[=:]")
+    credential = F.col("value").rlike(ISSUED) | F.col("before").rlike(ASSIGNED)
     plain = F.col("value").rlike("^[0-9+-]+$") | ~F.concat("before", "word").rlike("[=:]")
     return found.withColumn("label", F.when(credential, 1.0).when(plain, 0.0)).where("label is not null")
 

@@ -229,6 +229,23 @@ def test_every_secret_inside_a_word_is_masked(spark):
     assert [got[i]["text"] for i in range(len(want))] == want
 
 
+def test_short_passwords_and_keys_without_digits_are_masked(spark):
+    """Passwords, keys and names here are made up for the test."""
+    rng = np.random.default_rng(3)
+    letters = ["".join(rng.choice(list("abcdefghkmnpqrstuvwxyzABCDEFGHKLMN"), 24)) for _ in range(60)]
+    texts = [f"use token={k} here" for k in letters] + [f"see {i}000000000000 there" for i in range(60)]
+    masked = {
+        "log in with password=hunter2! today": "log in with password=[SECRET] today",
+        'set db_password = "hunter2!" today': 'set db_password = "[SECRET]" today',
+        '{"passwd":"hunter2!","user":"bob"}': '{"passwd":"[SECRET]","user":"bob"}',
+    }
+    plain = ["the secret: nobody knew it", "an internationalization effort", "a token: nothing more", "name=value and x:y"]
+    docs = [(i, t, "s") for i, t in enumerate([*texts, *masked, *plain])]
+    got = by_id(secrets.mask_secrets(spark.createDataFrame(docs, "doc_id long, text string, source string")))
+    want = ["use token=[SECRET] here"] * 60 + texts[60:] + [*masked.values(), *plain]
+    assert [got[i]["text"] for i in range(len(want))] == want
+
+
 def test_rare_secrets_are_found_among_many_numbers(spark, monkeypatch):
     """Keys and numbers here are made up for the test."""
     monkeypatch.setattr(secrets, "LABELLED_FINDINGS", 200)
