@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 
+# Size of the map of repeated keys: 2^27 bits, in at most 2^21 words of 64 bits.
+REPEAT_BITS = 27
+
 
 def latest_first_order(df: DataFrame, order_by=S.INGESTION_TIME, keys=()):
     """Greatest values of `order_by` first, then a total order by a hash of the remaining columns.
@@ -18,15 +21,41 @@ def latest_first_order(df: DataFrame, order_by=S.INGESTION_TIME, keys=()):
     return [F.col(c).desc_nulls_last() for c in first] + ([F.xxhash64(*rest).asc()] if rest else [])
 
 
+def split_by_repeats(df: DataFrame, keys) -> tuple:
+    """(rows whose key no other row has, the remaining rows), without moving a row.
+
+    Only hashes of the keys are counted. Those seen more than once are broadcast
+    as a bit map of bounded size, so a few rows with a key of their own land on
+    the second side too; rows that share a key (NULL equal to NULL) always do.
+    """
+    key = F.xxhash64(*keys)
+
+    def bit(key):
+        return F.shiftrightunsigned(key, 64 - REPEAT_BITS)
+
+    counts = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    bits = counts.filter(F.col("_rows") > 1).select(bit("_key").alias("_bit"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_bit") % 64).cast("int"))
+    words = bits.groupBy(F.shiftright("_bit", 6).alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    marked = df.join(F.broadcast(words), F.shiftright(bit(key), 6) == F.col("_word"), "left")
+    repeats = F.getbit("_bits", (bit(key) % 64).cast("int"))
+    return (
+        marked.filter(F.coalesce(repeats, F.lit(0)) == 0).select(*df.columns),
+        marked.filter(repeats == 1).select(*df.columns),
+    )
+
+
 def keep_latest(df: DataFrame, keys=S.RAW_KEY, order_by=S.INGESTION_TIME) -> DataFrame:
     """One row per key (NULL equal to NULL, values compared as stored), the newest winning.
 
-    Planned as row_number() = 1 over the key, which Spark executes with a
-    per-partition top-1 before the shuffle: a key repeated many times is cut to
-    one row per input partition before any row moves, so a hot key cannot
-    pile up in one task.
+    Rows with a key of their own stay where they are. The others are planned as
+    row_number() = 1 over the key, which Spark executes with a per-partition top-1
+    before the shuffle: a key repeated many times is cut to one row per input
+    partition before any row moves, so a hot key cannot pile up in one task.
     """
-    return mark_latest(df, keys, order_by).filter(F.col("_version") == 1).drop("_version")
+    single, repeated = split_by_repeats(df, keys)
+    latest = mark_latest(repeated, keys, order_by).filter(F.col("_version") == 1).drop("_version")
+    return single.unionByName(latest)
 
 
 def mark_latest(df: DataFrame, keys=S.RAW_KEY, order_by=S.INGESTION_TIME) -> DataFrame:
