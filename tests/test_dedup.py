@@ -1,7 +1,10 @@
 """Repeated keys are told apart from single ones before any row moves."""
 
 
+from pyspark.sql import functions as F
+
 from tarmac.operators.dedup import keep_latest, split_by_repeats
+from tarmac.sources.tables import overwrite_partitions, write_table
 
 
 def keyed(spark):
@@ -16,3 +19,13 @@ def test_only_repeated_keys_are_set_aside(spark):
     assert sorted((r.k or -1, r.v) for r in repeated.collect()) == [(-1, 0), (-1, 1), (5, 0), (5, 1), (5, 2)]
     latest = {r.k: r.v for r in keep_latest(keyed(spark), ["k"], "v").collect()}
     assert latest == {i: 0 for i in range(1000)} | {5: 2, None: 1}
+
+
+def test_partitions_can_be_replaced_from_their_own_rows(spark):
+    """Tasks keep files of several folders open instead of sorting, and nothing is lost on the way."""
+    rows = spark.range(1000).select("id", (F.col("id") % 7).cast("string").alias("part"))
+    write_table(rows, "t_own_rows", partition_by="part")
+    stored = spark.read.table("t_own_rows")
+    overwrite_partitions(stored.filter("part = '3'").withColumn("id", -F.col("id")), "t_own_rows")
+    got = spark.read.table("t_own_rows")
+    assert got.count() == 1000 and got.filter("id < 0").count() == rows.filter("part = '3'").count()
