@@ -39,10 +39,13 @@ def ingest_periods(
     return spark.read.table(table).filter(in_values("year", wanted)).select(*PARTITIONED_BRONZE_COLUMNS)
 
 
-def compact_table(spark: SparkSession, source: DataFrame, max_records_per_file: int = 1_000_000, path: str = None):
-    """Rewrites `source` (silver rows) into a new location partitioned by year_month; returns it read back."""
+def compact_table(spark: SparkSession, source: DataFrame, max_records_per_file: int = 1_000_000, path: str = None, stored: bool = False):
+    """Rewrites `source` (silver rows) into a new location partitioned by year_month; returns it read back.
+
+    `stored` says that `source` is the stored table, whose months can be rewritten one by one.
+    """
     path = path or new_version_path(spark, "silver_flights_compacted")
-    compact(source, path, "year_month", max_records_per_file)
+    compact(source, path, "year_month", max_records_per_file, stored)
     return spark.read.schema(source.schema).parquet(path).select(*source.columns), path
 
 
@@ -56,8 +59,8 @@ def multi_period_ingest_job(spark: SparkSession, root: str, years=None) -> DataF
 
 def compact_files_job(spark: SparkSession, root: str, max_records_per_file: int = 1_000_000) -> DataFrame:
     write_bronze(inputs.bronze(spark, root))
-    write_silver(clean_flights(read_bronze(spark), inputs.airports(spark, root)))
-    out, _ = compact_table(spark, read_silver(spark), max_records_per_file)
+    write_silver(clean_flights(read_bronze(spark), inputs.airports(spark, root), by_month=True))
+    out, _ = compact_table(spark, read_silver(spark), max_records_per_file, stored=True)
     return out
 
 

@@ -1,9 +1,12 @@
 """Repeated keys are told apart from single ones before any row moves."""
 
+import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import keep_latest, split_by_repeats
+from tarmac.sources.files import compact
 from tarmac.sources.tables import overwrite_partitions, write_table
 
 
@@ -29,3 +32,13 @@ def test_partitions_can_be_replaced_from_their_own_rows(spark):
     overwrite_partitions(stored.filter("part = '3'").withColumn("id", -F.col("id")), "t_own_rows")
     got = spark.read.table("t_own_rows")
     assert got.count() == 1000 and got.filter("id < 0").count() == rows.filter("part = '3'").count()
+
+
+def test_stored_months_are_merged_without_a_shuffle(spark, scratch):
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 4 > 0, (F.col("id") % 4).cast("string")).alias("year_month"))
+    stored = write_table(rows.repartition(6), "t_small_files", partition_by="year_month")
+    compact(stored, f"{scratch}/out", "year_month", 130, stored=True)
+    files = glob.glob(f"{scratch}/out/year_month=*/*.parquet")
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in files]
+    assert sum(sizes) == 1000 and max(sizes) <= 130 and len(files) < 16
+    assert {r.id for r in spark.read.parquet(f"{scratch}/out").filter("year_month IS NULL").collect()} == set(range(0, 1000, 4))
