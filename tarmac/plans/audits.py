@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.functions import measures as M
+from tarmac.operators.dedup import split_by_repeats
 from tarmac.operators.quality import SILVER_RULES, any_rule_failed, expectation_report
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
@@ -16,8 +17,12 @@ PADDED = r"(?U)^\s|\s$"
 
 
 def duplicate_key_report(bronze: DataFrame) -> DataFrame:
-    """Natural keys held by two or more bronze rows, with copies, files and newest stamp."""
-    agg = with_flight_date(bronze).groupBy(*S.RAW_KEY).agg(
+    """Natural keys held by two or more bronze rows, with copies, files and newest stamp.
+
+    Flights delivered once are set aside first, so tasks hold groups of repeated keys only.
+    """
+    _, repeated = split_by_repeats(with_flight_date(bronze), S.RAW_KEY)
+    agg = repeated.groupBy(*S.RAW_KEY).agg(
         M.total().alias("copies"),
         F.count_distinct(S.SOURCE_FILE).alias("files"),
         F.max(S.INGESTION_TIME).alias("newest_ingestion"),

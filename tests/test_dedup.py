@@ -1,11 +1,14 @@
 """Repeated keys are told apart from single ones before any row moves."""
 
+import datetime
 import glob
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from builders import bronze_frame, flight
 from tarmac.operators.dedup import keep_latest, split_by_repeats
+from tarmac.plans.audits import duplicate_key_report
 from tarmac.sources.files import compact
 from tarmac.sources.tables import overwrite_partitions, write_table
 
@@ -24,6 +27,18 @@ def test_only_repeated_keys_are_set_aside(spark):
     assert latest == {i: 0 for i in range(1000)} | {5: 2, None: 1}
 
 
+def test_duplicate_report_counts_repeated_flights_only(spark):
+    def row(number, day):
+        return flight(
+            FlightDate="2021-04-05", Reporting_Airline=None, Flight_Number_Reporting_Airline=number, Origin="AAA", Dest="BBB",
+            source_file=f"{day}.parquet", ingestion_time=datetime.datetime(2021, 5, day),
+        )
+
+    report = duplicate_key_report(bronze_frame(spark, [row(n, 1) for n in range(50)] + [row(7, 2)]))
+    assert [(r.flight_number, r.copies, r.files) for r in report.collect()] == [(7, 2, 2)]
+    assert "_bits" in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_partitions_can_be_replaced_from_their_own_rows(spark):
     """Tasks keep files of several folders open instead of sorting, and nothing is lost on the way."""
     rows = spark.range(1000).select("id", (F.col("id") % 7).cast("string").alias("part"))
