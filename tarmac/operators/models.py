@@ -38,14 +38,12 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def risk_pipeline(reg: float = 0.01) -> Pipeline:
-    idx = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
-    enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
+    ixs = [f"{c}_ix" for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=ixs, handleInvalid="keep", stringOrderType="alphabetAsc")
+    enc = OneHotEncoder(inputCols=ixs, outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=idx + [enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def split_by_date(features: DataFrame, holdout_months: int = 3):
@@ -60,14 +58,18 @@ def fit_and_score(silver: DataFrame, holdout_months: int = 3, model_path: str =
 
     The fitted pipeline is saved (under the shared checkpoint folder unless
     `model_path` is given) and the saved model scores the later flights, so
-    the same model can score future schedules in another job.
+    the same model can score future schedules in another job. The features are
+    stored first: fitting and scoring read them many times, the flights once.
     """
     from pyspark.ml import PipelineModel
 
     from tarmac.session import scratch_dir
 
-    train, future = split_by_date(risk_features(silver), holdout_months)
-    path = model_path or scratch_dir(silver.sparkSession, "risk-model")
+    spark = silver.sparkSession
+    stage = scratch_dir(spark, "risk-features")
+    risk_features(silver).write.parquet(stage)
+    train, future = split_by_date(spark.read.parquet(stage), holdout_months)
+    path = model_path or scratch_dir(spark, "risk-model")
     risk_pipeline().fit(train).write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(future)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import bronze_frame, flight
 from tarmac.operators.dedup import keep_latest, split_by_repeats
+from tarmac.operators.models import CATEGORICAL, risk_pipeline
 from tarmac.plans.audits import duplicate_key_report
 from tarmac.sources.files import compact
 from tarmac.sources.tables import overwrite_partitions, write_table
@@ -57,3 +58,8 @@ def test_stored_months_are_merged_without_a_shuffle(spark, scratch):
     sizes = [pq.ParquetFile(f).metadata.num_rows for f in files]
     assert sum(sizes) == 1000 and max(sizes) <= 130 and len(files) < 16
     assert {r.id for r in spark.read.parquet(f"{scratch}/out").filter("year_month IS NULL").collect()} == set(range(0, 1000, 4))
+
+
+def test_risk_categories_are_indexed_in_one_pass(spark):
+    indexers = [s for s in risk_pipeline().getStages() if "StringIndexer" in s.uid]
+    assert [s.getInputCols() for s in indexers] == [CATEGORICAL]
