@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import schemas as S
 from tarmac.plans import inputs
 from tarmac.plans import reference_sql as Q
-from tarmac.plans.refresh import BRONZE, BRONZE_COMMENT, read_bronze, read_silver, write_bronze, write_silver
-from tarmac.plans.silver import clean_flights
+from tarmac.plans.refresh import BRONZE, BRONZE_COMMENT, flights_to_store, read_silver, write_bronze, write_silver
 from tarmac.sources.files import compact, delivered_years, load_by_year, with_delivery_folder
 from tarmac.sources.tables import create_empty, in_values, new_version_path, partition_columns, write_table
 
@@ -59,7 +58,7 @@ def multi_period_ingest_job(spark: SparkSession, root: str, years=None) -> DataF
 
 def compact_files_job(spark: SparkSession, root: str, max_records_per_file: int = 1_000_000) -> DataFrame:
     write_bronze(inputs.bronze(spark, root))
-    write_silver(clean_flights(read_bronze(spark), inputs.airports(spark, root), by_month=True))
+    write_silver(flights_to_store(spark, inputs.airports(spark, root)))
     out, _ = compact_table(spark, read_silver(spark), max_records_per_file, stored=True)
     return out
 

@@ -10,7 +10,8 @@ from builders import bronze_frame, flight
 from tarmac.operators.dedup import keep_latest, split_by_repeats
 from tarmac.operators.models import CATEGORICAL, risk_pipeline
 from tarmac.plans.audits import duplicate_key_report
-from tarmac.sources.files import compact
+from tarmac.plans.silver import latest_flights
+from tarmac.sources.files import compact, read_by_partition
 from tarmac.sources.tables import overwrite_partitions, write_table
 
 
@@ -60,6 +61,30 @@ def test_stored_months_are_merged_without_a_shuffle(spark, scratch):
     assert {r.id for r in spark.read.parquet(f"{scratch}/out").filter("year_month IS NULL").collect()} == set(range(0, 1000, 4))
 
 
+def test_folders_are_read_by_tasks_of_their_own(spark):
+    rows = spark.range(400).select("id", (F.col("id") % 4).cast("string").alias("part"))
+    stored = write_table(rows.coalesce(1), "t_one_file_each", partition_by="part")
+    tasks = read_by_partition(stored, ["part"], 1000).select("part", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r.task for r in tasks}) == 4
+
+
+def test_flights_in_the_folder_of_their_month_stay_where_they_are(spark):
+    """Flight 3 is corrected, 4 comes late and 5 has no date; the other flights are not moved."""
+
+    def row(number, date="2021-04-05", day=1, month="04"):
+        return flight(
+            FlightDate=date, Reporting_Airline="C1", Flight_Number_Reporting_Airline=number, Origin="AAA", Dest="BBB",
+            OriginState="AA", source_file=f"landing/year=2021/month={month}/{day}.parquet", ingestion_time=datetime.datetime(2021, 6, day),
+        )
+
+    rows = [row(n) for n in (1, 2, 3)] + [row(3, day=2), row(4, month="05"), row(5, date=None)]
+    bronze = bronze_frame(spark, rows)
+    gathered = latest_flights(bronze, by_folder=bronze.withColumn("OriginState", F.lit("stays")))
+    got = {r.Flight_Number_Reporting_Airline: (r.OriginState, r.ingestion_time.day) for r in gathered.collect()}
+    assert got == {1: ("stays", 1), 2: ("stays", 1), 3: ("AA", 2), 4: ("AA", 1), 5: ("AA", 1)}
+    assert gathered.count() == 5
+
+
 def test_risk_categories_are_indexed_in_one_pass(spark):
     indexers = [s for s in risk_pipeline().getStages() if "StringIndexer" in s.uid]
     assert [s.getInputCols() for s in indexers] == [CATEGORICAL]
