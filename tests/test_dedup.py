@@ -10,6 +10,7 @@ from builders import bronze_frame, flight
 from tarmac.operators.dedup import keep_latest, split_by_repeats
 from tarmac.operators.models import CATEGORICAL, risk_pipeline
 from tarmac.plans.audits import duplicate_key_report
+from tarmac.plans.incremental import merge_versions
 from tarmac.plans.silver import latest_flights
 from tarmac.sources.files import compact, read_by_partition
 from tarmac.sources.tables import overwrite_partitions, write_table
@@ -85,6 +86,14 @@ def test_flights_in_the_folder_of_their_month_stay_where_they_are(spark):
     assert gathered.count() == 5
 
 
+def test_corrected_flights_are_gathered_by_month(spark):
+    """Otherwise every task that holds one of them writes a small file to each month."""
+    stored = spark.createDataFrame([(1, "2021-04", 1, "a"), (2, "2021-04", 1, "a")], "k int, year_month string, ingestion_time int, source_file string")
+    merged = merge_versions(stored, stored.filter("k = 1").withColumn("ingestion_time", F.lit(2)), ["k"])
+    assert sorted((r.k, r.ingestion_time) for r in merged.collect()) == [(1, 2), (2, 1)]
+    assert "RebalancePartitions [year_month" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_risk_categories_are_indexed_in_one_pass(spark):
     indexers = [s for s in risk_pipeline().getStages() if "StringIndexer" in s.uid]
     assert [s.getInputCols() for s in indexers] == [CATEGORICAL]
