@@ -90,10 +90,12 @@ def text_counts(text: Column, tokens: Column) -> Column:
 
 
 def log_ratio_weights(docs: DataFrame, trusted: DataFrame, doc_id="doc_id", text="text", buckets=BUCKETS) -> list:
-    """log(trusted share / raw share) of each bucket, with one added to every count.
+    """log(trusted share / raw share) of each bucket, as its trusted count against the one expected from its raw count.
 
-    `trusted` holds ids of trusted documents; TRUSTED_DOCUMENTS of them at most
-    are used. With none, or an empty corpus, every weight is zero.
+    One is added to both, so a bucket counts for little until its text is common
+    enough to be expected among trusted documents. `trusted` holds ids of trusted
+    documents; TRUSTED_DOCUMENTS of them at most are used. With none, or an empty
+    corpus, every weight is zero.
     """
     chosen = trusted.select(F.col(doc_id).alias("id")).dropna().distinct()
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS).withColumn("good", F.lit(1))
@@ -106,14 +108,12 @@ def log_ratio_weights(docs: DataFrame, trusted: DataFrame, doc_id="doc_id", text
         .agg(F.count("*").alias("raw"), F.count("good").alias("good"))
         .collect()
     )
-    raw, good = [1] * buckets, [1] * buckets
-    for r in rows:
-        raw[r["bucket"]] += r["raw"]
-        good[r["bucket"]] += r["good"]
-    if sum(good) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(raw) / sum(good))
-    return [round(math.log(g / r) + shift, 6) for g, r in zip(good, raw)]
+    weights = [0.0] * buckets
+    if any(r["good"] for r in rows):
+        share = sum(r["good"] for r in rows) / sum(r["raw"] for r in rows)
+        for r in rows:
+            weights[r["bucket"]] = round(math.log((r["good"] + 1) / (r["raw"] * share + 1)), 6)
+    return weights
 
 
 def quality_verdicts(
